@@ -70,29 +70,30 @@ def at_clock(date: Column, clock: Column) -> Column:
     pm = F.upper(F.get(parts, 2)) == F.lit("PM")
     hour24 = F.pmod(hour, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     valid = clock.rlike(CLOCK_12H) & hour.between(1, 12) & (minute < 60)
-    ts = date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour24, minute, F.lit(0))
-    return F.when(valid & date.isNotNull(), ts)
+    return F.when(valid, date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour24, minute, F.lit(0)))
+
+
+_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _seconds(interval: Column) -> Column:
+    # A day-time interval read as decimal seconds; exact, and free of any time zone.
+    return interval.cast("decimal(24,6)")
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, taken literally."""
-    seconds = F.date_part(F.lit("SECOND"), ts)  # decimal seconds, with the fraction
-    return (
-        F.unix_date(F.to_date(ts)).cast("long") * F.lit(MICROS_PER_DAY)
-        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
-        + F.minute(ts).cast("long") * F.lit(MICROS_PER_MINUTE)
-        + (seconds * F.lit(1_000_000)).cast("long")
-    )
+    return (_seconds(ts - _EPOCH) * F.lit(1_000_000)).cast("long")
 
 
 def clock_micros(ts: Column) -> Column:
     """Microseconds since midnight of a zone-free timestamp."""
-    return epoch_micros(ts) - F.unix_date(F.to_date(ts)).cast("long") * F.lit(MICROS_PER_DAY)
+    return F.pmod(epoch_micros(ts), F.lit(MICROS_PER_DAY))
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from start to end (negative when end precedes start)."""
-    return (epoch_micros(end) - epoch_micros(start)).cast("double") / F.lit(float(MICROS_PER_MINUTE))
+    return (_seconds(end - start) / F.lit(60)).cast("double")
 
 
 def iso_week(ts: Column) -> Column:
@@ -107,7 +108,12 @@ def iso_year(ts: Column) -> Column:
 
 def hh_mm(ts: Column) -> Column:
     """24-hour ``HH:mm`` text of a timestamp; the date is dropped."""
-    return F.format_string("%02d:%02d", F.hour(ts), F.minute(ts))
+    return F.substring(ts.cast("string"), 12, 5)
+
+
+def minute_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm`` text of a timestamp."""
+    return F.substring(ts.cast("string"), 1, 16)
 
 
 def check_minutes(base: float = 10, factor: float = 1.0) -> int:

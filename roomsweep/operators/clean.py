@@ -78,8 +78,7 @@ def decode_shifts(shifts: DataFrame, buffer_min: float = 0.0) -> DataFrame:
 def clean_shifts(shifts: DataFrame, buffer_min: float = 0.0) -> DataFrame:
     """Usable shifts: known weekday, both bounds parsed and positive usable minutes."""
     return (decode_shifts(shifts, buffer_min)
-            .where(F.col("day").isNotNull() & F.col("start_ts").isNotNull()
-                   & F.col("end_ts").isNotNull() & (F.col("usable_min") > 0))
+            .where(F.col("day").isNotNull() & (F.col("usable_min") > 0))
             .withColumn("iso_week", timefmt.iso_week(F.col("start_ts")))
             .select(*CLEAN_SHIFT_COLUMNS))
 
