@@ -73,7 +73,8 @@ def at_clock(date: Column, clock: Column) -> Column:
     return F.when(valid, date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour24, minute, F.lit(0)))
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _seconds(interval: Column) -> Column:
@@ -83,7 +84,7 @@ def _seconds(interval: Column) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, taken literally."""
-    return (_seconds(ts - _EPOCH) * F.lit(1_000_000)).cast("long")
+    return (_seconds(ts - _epoch()) * F.lit(1_000_000)).cast("long")
 
 
 def clock_micros(ts: Column) -> Column:
