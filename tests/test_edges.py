@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from roomsweep.operators import clean, conflicts
 from roomsweep.plans import rosters
 from roomsweep.functions import timefmt
@@ -102,7 +100,7 @@ def test_walk_orders_differ(spark):
 def test_two_week_split_and_null_person(spark):
     rooms = [(f"R {i}", "Z", "1", None) for i in range(6)]
     shifts = [_shift("09:00", "09:05", "A", "M"), _shift("10:00", "10:10", "B", "M"),
-              _shift("11:00", "11:15", "C", "M"), (None, "M", f"{DAY} 12:00", f"{DAY} 12:05")]
+              _shift("11:00", "11:15", "C", "M"), (None, "M", f"{DAY} 12:00", f"{DAY} 12:20")]
     two = _plan(spark, rooms, shifts, two_week=True)
     weeks = {}
     for p in two:
