@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import timefmt
+from .intervals import join_on_parsed_keys
 
 
 def room_booked_minutes(bookings: DataFrame) -> DataFrame:
     """Minutes per (site, room, date) covered by the union of its booked intervals."""
-    valid = (bookings.where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
-                            & (F.col("end_ts") > F.col("start_ts")) & (F.col("room") != ""))
-             .withColumn("booking_date", F.to_date("start_ts")))
-    # One interval per distinct start (the longest), so the island walk sees at most one row
-    # per start time of a room and day, however many bookings repeat it.
+    # One pre-aggregation at (reservation, start) grain feeds both outputs, so the bookings
+    # are parsed once (its shuffle is reused). Validity is tested on the aggregate, where
+    # the optimizer cannot push it back down to the scan: the longest end of a group is
+    # after its start exactly when some row of the group is a proper interval.
+    pre = (bookings.where(F.col("room") != "")
+           .groupBy("site_id", "room", F.to_date("start_ts").alias("booking_date"), "booking_ref", "start_ts")
+           .agg(F.max("end_ts").alias("end_ts")))
+    valid = pre.where(F.coalesce(F.col("end_ts") > F.col("start_ts"), F.lit(False)))
     starts = (valid.groupBy("site_id", "room", "booking_date", "start_ts")
               .agg(F.max("end_ts").alias("end_ts")))
     w = Window.partitionBy("site_id", "room", "booking_date").orderBy("start_ts")
@@ -30,7 +34,7 @@ def room_booked_minutes(bookings: DataFrame) -> DataFrame:
                .groupBy("site_id", "room", "booking_date").agg(F.sum("_m").alias("booked_minutes")))
     refs = (valid.select("site_id", "room", "booking_date", "booking_ref").distinct()
             .groupBy("site_id", "room", "booking_date").agg(F.count(F.lit(1)).alias("bookings")))
-    return minutes.join(refs, ["site_id", "room", "booking_date"])
+    return join_on_parsed_keys(minutes, refs, ["site_id", "room", "booking_date"])
 
 
 def room_booking_rows(bookings: DataFrame) -> DataFrame:

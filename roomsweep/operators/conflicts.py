@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import timefmt
-from .intervals import DEFAULT_BUCKET_MICROS, overlap_join
+from .intervals import DEFAULT_BUCKET_MICROS, join_on_parsed_keys, overlap_join
 
 ABSOLUTE = "absolute"  # compare full timestamps: a booking blocks only on its own date
 WEEKLY = "weekly"      # compare clock times under the same weekday: a booking recurs every week
@@ -35,11 +35,12 @@ def shift_windows(shifts: DataFrame, mode: str = ABSOLUTE) -> DataFrame:
 def booking_intervals(bookings: DataFrame, mode: str = ABSOLUTE) -> DataFrame:
     """Distinct ``(site, room, day, start, end)`` booking intervals with their row count.
 
-    Rows with a null day or bound can never block and are left out.
+    Rows with a null day can never block and are left out here; rows with a null bound
+    are dropped by the overlap join itself.
     """
     bs, be = _bounds(F.col("start_ts"), F.col("end_ts"), mode)
     return (bookings
-            .where(F.col("day").isNotNull() & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
+            .where(F.col("day").isNotNull())
             .select("site_id", "room", "day", bs.alias("_bs"), be.alias("_be"))
             .groupBy("site_id", "room", "day", "_bs", "_be")
             .agg(F.count(F.lit(1)).alias("_n")))
@@ -63,8 +64,8 @@ def blocked_shift_rooms(shifts: DataFrame, bookings: DataFrame, mode: str = ABSO
     in the result counts the matching booking rows.
     """
     blocked = blocked_windows(shifts, bookings, mode, bucket_width)
-    return (shift_windows(shifts, mode).select("site_id", "shift_seq", "day", "_ws", "_we")
-            .join(blocked, ["site_id", "day", "_ws", "_we"])
+    windows = shift_windows(shifts, mode).select("site_id", "shift_seq", "day", "_ws", "_we")
+    return (join_on_parsed_keys(windows, blocked, ["site_id", "day", "_ws", "_we"])
             .select("site_id", "shift_seq", "room", F.col("bookings").cast("long")))
 
 
@@ -79,8 +80,7 @@ def blocked_room_ids(shifts: DataFrame, bookings: DataFrame, room_ids: DataFrame
               .join(room_ids, ["site_id", "room"])
               .groupBy("site_id", "day", "_ws", "_we")
               .agg(F.collect_list("room_id").alias("blocked")))
-    return (shift_windows(shifts, mode)
-            .join(listed, ["site_id", "day", "_ws", "_we"], "left")
+    return (join_on_parsed_keys(shift_windows(shifts, mode), listed, ["site_id", "day", "_ws", "_we"], "left")
             .withColumn("blocked", F.coalesce(F.col("blocked"), F.array().cast("array<int>")))
             .drop("_ws", "_we"))
 
@@ -111,8 +111,7 @@ def room_day_occupancy(bookings: DataFrame) -> DataFrame:
 
 def double_booked_rooms(bookings: DataFrame) -> DataFrame:
     """Pairs of different reservations holding one room at overlapping times."""
-    base = (bookings
-            .where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("room") != ""))
+    base = (bookings.where(F.col("room") != "")
             .select("site_id", "booking_ref", "room", "start_ts", "end_ts").distinct()
             .withColumn("_s", timefmt.epoch_micros(F.col("start_ts")))
             .withColumn("_e", timefmt.epoch_micros(F.col("end_ts"))))

@@ -50,16 +50,18 @@ def overlap_join(
     """
     ls, le = left_bounds
     rs, re_ = right_bounds
-    lb = (left.where(F.col(ls).isNotNull() & F.col(le).isNotNull())
-          .withColumn("_bucket", F.explode(bucket_span(F.col(ls), F.col(le), bucket_width))))
-    rb = (right.where(F.col(rs).isNotNull() & F.col(re_).isNotNull())
-          .withColumn("_bucket", F.explode(bucket_span(F.col(rs), F.col(re_), bucket_width))))
+    # A null bound gives a null bucket list, which explodes to no rows: no explicit null
+    # filter is needed, and none is pushed down to recompute the bounds at the scan.
+    lb = left.withColumn("_bucket", F.explode(bucket_span(F.col(ls), F.col(le), bucket_width)))
+    rb = right.withColumn("_bucket", F.explode(bucket_span(F.col(rs), F.col(re_), bucket_width)))
     lb = lb.alias("_l")
     rb = rb.alias("_r")
     cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
     cond.append(F.col("_l._bucket") == F.col("_r._bucket"))
-    cond.append(F.col(f"_l.{ls}") < F.col(f"_r.{re_}"))
-    cond.append(F.col(f"_l.{le}") > F.col(f"_r.{rs}"))
+    # Null-safe forms of the overlap test: a plain comparison would let the optimizer infer
+    # isnotnull filters on the bounds and push them to the scan, recomputing every bound there.
+    cond.append(F.coalesce(F.col(f"_l.{ls}") < F.col(f"_r.{re_}"), F.lit(False)))
+    cond.append(F.coalesce(F.col(f"_l.{le}") > F.col(f"_r.{rs}"), F.lit(False)))
     anchor = F.greatest(F.col(f"_l.{ls}"), F.col(f"_r.{rs}"))
     cond.append(floor_div(anchor, bucket_width) == F.col("_l._bucket"))
     if extra is not None:
@@ -75,3 +77,16 @@ def _and(conds: list[Column]) -> Column:
     for c in conds[1:]:
         out = out & c
     return out
+
+
+def join_on_parsed_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi join on keys computed by parsing, written with null-safe equality.
+
+    For a plain equality the optimizer infers ``isnotnull`` filters on the keys and pushes
+    them down to the scan, where they recompute the parse of every row a second time.
+    Null-safe equality infers nothing and still plans as a hash or sort-merge join.
+    """
+    cond = _and([left[k].eqNullSafe(right[k]) for k in keys])
+    rest = [right[c] for c in right.columns if c not in keys]
+    return left.join(right, cond, how).select(*[left[k] for k in keys],
+                                              *[left[c] for c in left.columns if c not in keys], *rest)
