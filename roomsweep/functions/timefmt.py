@@ -92,9 +92,19 @@ def clock_micros(ts: Column) -> Column:
     return F.pmod(epoch_micros(ts), F.lit(MICROS_PER_DAY))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Whole microseconds from start to end."""
+    return (_seconds(end - start) * F.lit(1_000_000)).cast("long")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from start to end (negative when end precedes start)."""
-    return (_seconds(end - start) / F.lit(60)).cast("double")
+    return micros_between(start, end).cast("double") / F.lit(60_000_000.0)
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Fractional hours from start to end."""
+    return micros_between(start, end).cast("double") / F.lit(3_600_000_000.0)
 
 
 def iso_week(ts: Column) -> Column:

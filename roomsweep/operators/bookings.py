@@ -53,7 +53,7 @@ def busiest_rooms(bookings: DataFrame, k: int = 10) -> DataFrame:
 def late_bookings(decoded: DataFrame) -> DataFrame:
     """Per (site, session date), confirmed lines exported after their session started."""
     late = decoded.where(F.col("start_ts").isNotNull() & (F.col("exported_at") > F.col("start_ts")))
-    delay_h = timefmt.minutes_between(F.col("start_ts"), F.col("exported_at")) / F.lit(60.0)
+    delay_h = timefmt.hours_between(F.col("start_ts"), F.col("exported_at"))
     return (late.groupBy("site_id", F.to_date("start_ts").alias("session_date"))
             .agg(F.count(F.lit(1)).alias("late_lines"), F.countDistinct("booking_ref").alias("late_refs"),
                  F.max(delay_h).alias("max_delay_hours")))
