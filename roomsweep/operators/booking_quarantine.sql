@@ -26,4 +26,4 @@ SELECT site_id, booking_ref, exported_at, 'bad_end', end_time FROM decoded_booki
 UNION ALL
 SELECT site_id, booking_ref, exported_at, 'no_locations', locations FROM decoded_bookings
 WHERE locations IS NULL
-   OR list_bool_and(list_transform(string_split(locations, ','), lambda t: regexp_replace(t, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') = ''))
+   OR list_bool_and(list_transform(string_split(locations, ','), t -> regexp_replace(t, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') = ''))
