@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs, no-break spaces, ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, en quad through hair space,
+# line separator, paragraph separator, narrow no-break space, medium mathematical space,
+# ideographic space.
+UNICODE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                 + "\u2028\u2029\u202f\u205f\u3000")
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -17,7 +21,7 @@ DEFAULT_PRIORITY = 5
 
 def strip_space(col: Column) -> Column:
     """Remove surrounding Unicode white space; case and inner spaces are kept."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(UNICODE_SPACE))
 
 
 def building_of(room: Column) -> Column:

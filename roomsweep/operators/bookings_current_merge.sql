@@ -1,9 +1,12 @@
 -- bookings_current_merge
-WITH latest AS (SELECT 1)
-SELECT site_id, booking_ref,
-       arg_max(status, exported_at) AS status, arg_max(first_day, exported_at) AS first_day,
-       arg_max(start_date, exported_at) AS start_date, arg_max(start_time, exported_at) AS start_time,
-       arg_max(end_time, exported_at) AS end_time, arg_max(locations, exported_at) AS locations,
-       arg_max(event_name, exported_at) AS event_name, MAX(exported_at) AS exported_at,
-       CAST(COUNT(DISTINCT exported_at) AS INTEGER) AS versions
-FROM bookings GROUP BY site_id, booking_ref
+WITH versions AS (
+    SELECT site_id, booking_ref, CAST(COUNT(DISTINCT exported_at) AS INTEGER) AS versions
+    FROM bookings GROUP BY site_id, booking_ref
+),
+newest AS (
+    SELECT site_id, booking_ref, status, first_day, start_date, start_time, end_time, locations, event_name,
+           exported_at
+    FROM bookings
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY site_id, booking_ref ORDER BY exported_at DESC) = 1
+)
+SELECT n.*, v.versions FROM newest n JOIN versions v USING (site_id, booking_ref)
