@@ -69,20 +69,19 @@ def blocked_shift_rooms(shifts: DataFrame, bookings: DataFrame, mode: str = ABSO
             .select("site_id", "shift_seq", "room", F.col("bookings").cast("long")))
 
 
-def blocked_room_ids(shifts: DataFrame, bookings: DataFrame, room_ids: DataFrame,
-                     mode: str = ABSOLUTE, bucket_width: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
-    """Each shift with ``blocked``: the ids of the listed rooms blocked for it (maybe empty).
+def blocked_ids_by_window(shifts: DataFrame, bookings: DataFrame, room_ids: DataFrame,
+                          mode: str = ABSOLUTE, bucket_width: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+    """Per distinct shift window ``(site_id, day, _ws, _we)``: ``blocked``, the ids of listed rooms.
 
     ``room_ids`` maps ``(site_id, room)`` to a per-site integer ``room_id``. Rooms that are
     not on the list cannot be picked, so they are dropped before the arrays are built.
+    Windows with no blocked listed room are absent. A window's array is bounded by the
+    site's room list, and there is one per distinct shift time, not one per shift.
     """
-    listed = (blocked_windows(shifts, bookings, mode, bucket_width)
-              .join(room_ids, ["site_id", "room"])
-              .groupBy("site_id", "day", "_ws", "_we")
-              .agg(F.collect_list("room_id").alias("blocked")))
-    return (join_on_parsed_keys(shift_windows(shifts, mode), listed, ["site_id", "day", "_ws", "_we"], "left")
-            .withColumn("blocked", F.coalesce(F.col("blocked"), F.array().cast("array<int>")))
-            .drop("_ws", "_we"))
+    return (blocked_windows(shifts, bookings, mode, bucket_width)
+            .join(room_ids, ["site_id", "room"])
+            .groupBy("site_id", "day", "_ws", "_we")
+            .agg(F.collect_list("room_id").alias("blocked")))
 
 
 def free_rooms_per_shift(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:

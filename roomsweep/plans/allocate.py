@@ -2,10 +2,12 @@
 
 Everything that grows with the data runs as ordinary DataFrame operators: cleaning, the
 conflict join, walk order and room ids. Only the sequential greedy step runs in Python:
-each planning unit (a site, or a site and week) is hash-partitioned to one task, its room
-rows and then its shifts are sorted inside the partition, and ``applyInArrow`` streams
-that ordered group through :mod:`roomsweep.plans.greedy`. Bookings never reach Python,
-and no shifts-by-rooms product is built.
+each planning unit (a site, or a site and week) is hash-partitioned to one task; inside the
+partition its room rows come first, then one row per distinct shift window with the ids of
+the listed rooms blocked in it, then its shifts in picking order, each naming its window.
+``applyInArrow`` streams that ordered group through :mod:`roomsweep.plans.greedy`.
+Bookings never reach Python, no shifts-by-rooms product is built, and a blocked set is
+shipped once per distinct shift time rather than once per shift.
 
 Each unit's allocation is inherently sequential (every shift's zone depends on all
 earlier picks), so one unit is one task. Units run in parallel across the cluster.
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import conflicts
+from ..operators.intervals import join_on_parsed_keys
 from . import greedy
 
 cloudpickle.register_pickle_by_value(greedy)
@@ -105,26 +108,31 @@ def allocate(
     unit_cols = tuple(unit_cols)
     ids = room_ids(rooms)
     ranked = walk_order(rooms, order).join(ids, ["site_id", "room"])
-    if bookings is None:
-        with_blocked = shifts.withColumn("blocked", F.array().cast("array<int>"))
-    else:
-        with_blocked = conflicts.blocked_room_ids(shifts, bookings, ids, mode)
     extra = [c for c in unit_cols if c != "site_id"]
     if extra:
         ranked = ranked.join(shifts.select(*unit_cols).distinct(), "site_id")
-    room_rows = ranked.select(
-        *unit_cols, F.lit(0).alias("kind"), F.col("room_seq").alias("seq"), "room_id", "zone", "priority",
-        "walk_pos", F.lit(None).cast("double").alias("usable_min"),
-        F.lit(None).cast("array<int>").alias("blocked"))
-    shift_rows = with_blocked.select(
-        *unit_cols, F.lit(1).alias("kind"), F.col("shift_seq").alias("seq"),
-        F.lit(None).cast("int").alias("room_id"), F.lit(None).cast("string").alias("zone"),
-        F.lit(None).cast("int").alias("priority"), F.lit(None).cast("int").alias("walk_pos"),
-        "usable_min", "blocked")
+    windowed = conflicts.shift_windows(shifts, mode)
+    null = {"room_id": "int", "zone": "string", "priority": "int", "walk_pos": "int", "usable_min": "double",
+            "blocked": "array<int>", "day": "string", "_ws": "long", "_we": "long"}
+
+    def rows(df, kind, seq, **given):
+        cols = [F.col(c) for c in unit_cols] + [F.lit(kind).alias("kind"), seq.alias("seq")]
+        cols += [given.get(c, F.lit(None).cast(t)).alias(c) for c, t in null.items()]
+        return df.select(*cols)
+
+    room_rows = rows(ranked, 0, F.col("room_seq"), room_id=F.col("room_id"), zone=F.col("zone"),
+                     priority=F.col("priority"), walk_pos=F.col("walk_pos"))
+    shift_rows = rows(windowed, 2, F.col("shift_seq"), usable_min=F.col("usable_min"), day=F.col("day"),
+                      _ws=F.col("_ws"), _we=F.col("_we"))
+    stream = room_rows.unionByName(shift_rows)
+    if bookings is not None:
+        unit_windows = windowed.select(*unit_cols, "day", "_ws", "_we").distinct()
+        blocked = join_on_parsed_keys(unit_windows, conflicts.blocked_ids_by_window(shifts, bookings, ids, mode),
+                                      ["site_id", "day", "_ws", "_we"])
+        stream = stream.unionByName(rows(blocked, 1, F.lit(0).cast("long"), blocked=F.col("blocked"),
+                                         day=F.col("day"), _ws=F.col("_ws"), _we=F.col("_we")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stream = (room_rows.unionByName(shift_rows)
-              .repartition(parts, *unit_cols)
-              .sortWithinPartitions(*unit_cols, "kind", "seq"))
+    stream = stream.repartition(parts, *unit_cols).sortWithinPartitions(*unit_cols, "kind", "seq")
     unit_schema = T.StructType([shifts.schema[c] for c in unit_cols])
     unit_fields = [(f.name, _arrow_type(f.dataType)) for f in unit_schema.fields]
     out_schema = T.StructType(list(unit_schema.fields) + [

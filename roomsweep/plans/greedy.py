@@ -4,9 +4,11 @@ This module runs on executors. It imports only the standard library and pyarrow,
 it is shipped by value with the task, so executors need not have the package installed.
 
 The unit's rows arrive as an ordered stream of Arrow batches: first its room rows
-(``kind = 0``), then its shifts (``kind = 1``) in picking order. Memory holds only the
-room pool, which is bounded by the unit's room list; shifts stream through and are
-never collected. For every shift the state is updated incrementally: zone scores are
+(``kind = 0``), then its distinct shift windows with the rooms blocked in each
+(``kind = 1``), then its shifts (``kind = 2``) in picking order. Memory holds the room pool,
+bounded by the unit's room list, and the blocked sets, bounded by its distinct shift times;
+shifts stream through and are never collected. For every shift the state is updated
+incrementally: zone scores are
 counters kept in a lazy max-heap, and taking a name removes all of its rows from
 every zone at once.
 """
@@ -149,26 +151,38 @@ class _Out:
 
 
 def allocate_unit(key, batches, unit_fields, minutes, threshold, short_min, trace):
-    """Run the greedy allocation over one unit's ordered stream; yields output batches."""
+    """Run the greedy allocation over one unit's ordered stream; yields output batches.
+
+    Row kinds: 0 = a room row, 1 = a shift window with its blocked room ids, 2 = a shift.
+    """
     key = tuple(k.as_py() if hasattr(k, "as_py") else k for k in key)
     out = _Out(unit_fields, key)
     room_cols = {"seq": [], "room_id": [], "zone": [], "priority": [], "walk_pos": []}
+    windows = {}
     pool = None
     last = None
+    empty = frozenset()
     for batch in batches:
         kinds = batch.column("kind").to_pylist()
         seqs = batch.column("seq").to_pylist()
-        first_shift = len(kinds)
-        for i, (k, s) in enumerate(zip(kinds, seqs)):
+        for k, s in zip(kinds, seqs):
             if last is not None and (k, s) < last:
                 raise OrderError(f"unit {key}: row ({k}, {s}) after {last}")
             last = (k, s)
-            if k == 1 and first_shift == len(kinds):
-                first_shift = i
-        if first_shift > 0:
+        n_rooms = kinds.count(0)
+        n_windows = kinds.count(1)
+        if n_rooms:
             for name in ("room_id", "zone", "priority", "walk_pos"):
-                room_cols[name].extend(batch.column(name).slice(0, first_shift).to_pylist())
-            room_cols["seq"].extend(seqs[:first_shift])
+                room_cols[name].extend(batch.column(name).slice(0, n_rooms).to_pylist())
+            room_cols["seq"].extend(seqs[:n_rooms])
+        if n_windows:
+            part = batch.slice(n_rooms, n_windows)
+            col = part.column("blocked")
+            offsets, values = col.offsets.to_pylist(), col.values.to_pylist()
+            for i, w in enumerate(zip(part.column("day").to_pylist(), part.column("_ws").to_pylist(),
+                                      part.column("_we").to_pylist())):
+                windows[w] = frozenset(values[offsets[i]:offsets[i + 1]])
+        first_shift = n_rooms + n_windows
         if first_shift == len(kinds):
             continue
         if pool is None:
@@ -177,12 +191,10 @@ def allocate_unit(key, batches, unit_fields, minutes, threshold, short_min, trac
             room_cols = None
         shifts = batch.slice(first_shift)
         usable = shifts.column("usable_min").to_pylist()
-        blocked_col = shifts.column("blocked")
-        offsets = blocked_col.offsets.to_pylist()
-        values = blocked_col.values.to_pylist()
-        for i, seq in enumerate(seqs[first_shift:]):
-            _one_shift(pool, out, seq, usable[i], set(values[offsets[i]:offsets[i + 1]]),
-                       minutes, short_min, trace)
+        keys = zip(shifts.column("day").to_pylist(), shifts.column("_ws").to_pylist(),
+                   shifts.column("_we").to_pylist())
+        for seq, u, w in zip(seqs[first_shift:], usable, keys):
+            _one_shift(pool, out, seq, u, windows.get(w, empty), minutes, short_min, trace)
             if out.n >= FLUSH_ROWS:
                 yield out.batch()
     if out.n:
