@@ -99,6 +99,11 @@ def free_rooms_per_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conflicts.free_rooms_per_shift(i.shifts, i.rooms, i.bookings)
 
 
+def room_free_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _plan(spark, tables_dir)
+    return conflicts.room_free_share(i.shifts, i.rooms, i.bookings)
+
+
 def room_day_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conflicts.room_day_occupancy(Inputs(spark, tables_dir, "bookings").bookings)
 

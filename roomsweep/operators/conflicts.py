@@ -147,3 +147,19 @@ def unknown_booking_locations(bookings: DataFrame, rooms: DataFrame) -> DataFram
     return (per_ref.join(listed, ["site_id", "room"], "left_anti")
             .groupBy("site_id", "room")
             .agg(F.sum("_n").cast("long").alias("booking_rows"), F.count(F.lit(1)).alias("refs")))
+
+
+def room_free_share(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per listed room: the site's usable shifts, those it is blocked in, and the share it is free.
+
+    A room that is never free during any shift cannot be checked under the current schedule.
+    """
+    names = rooms.select("site_id", "room").distinct()
+    per_site = shifts.groupBy("site_id").agg(F.count(F.lit(1)).alias("shifts"))
+    blocked = (blocked_shift_rooms(shifts, bookings)
+               .groupBy("site_id", "room").agg(F.count(F.lit(1)).alias("blocked_shifts")))
+    n = F.coalesce(F.col("shifts"), F.lit(0)).cast("long")
+    b = F.coalesce(F.col("blocked_shifts"), F.lit(0)).cast("long")
+    return (names.join(per_site, "site_id", "left").join(blocked, ["site_id", "room"], "left")
+            .select("site_id", "room", n.alias("shifts"), b.alias("blocked_shifts"),
+                    F.when(n > 0, F.lit(1.0) - b / n).alias("free_share")))

@@ -1,4 +1,4 @@
-"""Each reference SQL file beside the operators states a query's result; compare it with the job."""
+"""Each SQL file beside the operators and plans states a query's result; compare it with the job."""
 
 import datetime as dt
 import glob
@@ -28,7 +28,7 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("path", SQL_FILES, ids=[os.path.basename(p)[:-4] for p in SQL_FILES])
-def test_job_matches_reference_sql(spark, data_root, path):
+def test_job_matches_its_sql(spark, data_root, path):
     name = os.path.basename(path)[:-4]
     folder = os.path.join(data_root, "sf0.01")
     con = duckdb.connect()
