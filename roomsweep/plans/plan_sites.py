@@ -64,8 +64,11 @@ def plan_all_sites(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
             "two_week_roster": rosters.two_week_roster(s, r, bk, two),
             "unchecked_one_week": rosters.unchecked_rooms(r.drop("site_bucket"), one.picks),
         }
+        order = {"one_week_roster": ["site_id", "shift_seq", "pick_seq"],
+                 "two_week_roster": ["site_id", "person", "day_label", "priority", "building", "room"],
+                 "unchecked_one_week": ["site_id", "rank"]}
         for name, df in outputs.items():
-            (b(df).repartition("site_bucket").sortWithinPartitions("site_id")
+            (b(df).repartition("site_bucket").sortWithinPartitions(*order[name])
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("site_bucket").parquet(f"{out_dir}/{name}"))
         sites.where(in_chunk).write.mode("append").parquet(f"{out_dir}/{FINISHED}")
@@ -74,14 +77,23 @@ def plan_all_sites(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
 
 def summary(spark: SparkSession, out_dir: str, sites: DataFrame, shifts: DataFrame, rooms: DataFrame) -> DataFrame:
     """Per-site counts read back from the written outputs."""
+    from ..operators.merge import _fs
+
     def counts(df, name):
         return df.groupBy("site_id").agg(F.count(F.lit(1)).alias(name))
 
+    def written(name):
+        # An output with no rows at all leaves no data files; it counts as zero rows.
+        fs, p, _ = _fs(spark, f"{out_dir}/{name}")
+        if fs.exists(p) and any(st.getPath().getName().startswith("site_bucket=") for st in fs.listStatus(p)):
+            return spark.read.parquet(f"{out_dir}/{name}").select("site_id")
+        return spark.createDataFrame([], "site_id long")
+
     parts = [
         counts(shifts, "usable_shifts"),
-        counts(spark.read.parquet(f"{out_dir}/one_week_roster"), "one_week_picks"),
-        counts(spark.read.parquet(f"{out_dir}/two_week_roster"), "two_week_picks"),
-        counts(spark.read.parquet(f"{out_dir}/unchecked_one_week"), "unchecked_one_week"),
+        counts(written("one_week_roster"), "one_week_picks"),
+        counts(written("two_week_roster"), "two_week_picks"),
+        counts(written("unchecked_one_week"), "unchecked_one_week"),
         rooms.groupBy("site_id").agg(F.countDistinct("room").alias("rooms")),
     ]
     out = sites.select("site_id").distinct()
