@@ -190,6 +190,12 @@ def allocate_unit(key, batches, unit_fields, minutes, threshold, short_min, trac
                         room_cols["walk_pos"], threshold)
             room_cols = None
         shifts = batch.slice(first_shift)
+        if pool.total == 0:
+            # Nothing is left to take: every remaining shift of the unit ends the same way.
+            if out.n:
+                yield out.batch()
+            yield _exhausted(unit_fields, key, shifts.column("seq"))
+            continue
         usable = shifts.column("usable_min").to_pylist()
         keys = zip(shifts.column("day").to_pylist(), shifts.column("_ws").to_pylist(),
                    shifts.column("_we").to_pylist())
@@ -201,6 +207,25 @@ def allocate_unit(key, batches, unit_fields, minutes, threshold, short_min, trac
         yield out.batch()
 
 
+def _exhausted(unit_fields, key, seqs):
+    """Outcome rows, built column-wise, for shifts that find the pool empty."""
+    n = len(seqs)
+    arrays = [pa.array([k] * n, type=t) for k, (_, t) in zip(key, unit_fields)]
+    for name, t in OUTPUT_FIELDS:
+        if name == "rec":
+            arrays.append(pa.array(["shift"] * n, type=t))
+        elif name == "shift_seq":
+            arrays.append(seqs.cast(t))
+        elif name in ("picks", "blocked"):
+            arrays.append(pa.array([0] * n, type=t))
+        elif name == "outcome":
+            arrays.append(pa.array(["no_rooms_left"] * n, type=t))
+        else:
+            arrays.append(pa.nulls(n, type=t))
+    names = [n for n, _ in unit_fields] + [n for n, _ in OUTPUT_FIELDS]
+    return pa.RecordBatch.from_arrays(arrays, names=names)
+
+
 def _one_shift(pool, out, seq, usable, blocked, minutes, short_min, trace):
     z = pool.best_zone() if pool.total > 0 else None
     if z is None:

@@ -20,6 +20,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured and sc.master.startswith("local"):
+        # A local session runs on one machine, so a fresh local folder is shared by all its tasks.
+        import tempfile
+        configured = tempfile.mkdtemp(prefix="roomsweep-")
     if not configured:
         raise NoCheckpointDir(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     sc.setCheckpointDir(configured)

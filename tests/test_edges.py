@@ -131,3 +131,14 @@ def test_rooms_picked_once_across_iso_weeks(spark):
     rooms = [("R 1", "A", "1", None)]
     shifts = [_shift("09:00", "09:30"), ("B", "M", "2026-09-21 09:00", "2026-09-21 09:30")]
     assert len(_plan(spark, rooms, shifts)) == 1
+
+
+def test_every_shift_has_an_outcome_after_the_pool_empties(spark):
+    rooms = clean.clean_rooms(rooms_df(spark, [("R 1", "A", "1", None), ("R 2", "A", "2", None)]))
+    shifts = clean.clean_shifts(shifts_df(spark, [_shift("09:00", "10:00")] + [
+        (f"P{i}", "M", f"{DAY} 11:00", f"{DAY} 12:00") for i in range(20)]))
+    bookings = clean.clean_bookings(bookings_df(spark, [("Tentative", "Mon", DAY, "1:00 AM", "2:00 AM", "X")]))
+    out = rosters.one_week_allocation(shifts, rooms, bookings).outcomes.orderBy("shift_seq").collect()
+    assert len(out) == 21
+    assert out[0].picks == 2 and out[0].outcome == "zone_exhausted"
+    assert {o.outcome for o in out[1:]} == {"no_rooms_left"} and all(o.zone is None for o in out[1:])
