@@ -86,7 +86,8 @@ def join_on_parsed_keys(left: DataFrame, right: DataFrame, keys: list[str], how:
     them down to the scan, where they recompute the parse of every row a second time.
     Null-safe equality infers nothing and still plans as a hash or sort-merge join.
     """
-    cond = _and([left[k].eqNullSafe(right[k]) for k in keys])
-    rest = [right[c] for c in right.columns if c not in keys]
-    return left.join(right, cond, how).select(*[left[k] for k in keys],
-                                              *[left[c] for c in left.columns if c not in keys], *rest)
+    la, ra = left.alias("_jl"), right.alias("_jr")
+    cond = _and([F.col(f"_jl.{k}").eqNullSafe(F.col(f"_jr.{k}")) for k in keys])
+    rest = [F.col(f"_jr.{c}") for c in right.columns if c not in keys]
+    return la.join(ra, cond, how).select(*[F.col(f"_jl.{k}") for k in keys],
+                                         *[F.col(f"_jl.{c}") for c in left.columns if c not in keys], *rest)
