@@ -67,3 +67,50 @@ def plan(shifts, rooms, blocked, minutes=10, two_week=False, threshold=2):
                 taken.add(r.room)
                 picks.append((site, s.shift_seq, n, r.room_seq))
     return picks
+
+
+def plan_trace(shifts, rooms, blocked, minutes=10, threshold=2):
+    """Per shift: (zone, picks, blocked rows skipped, outcome) and the zone scores it saw."""
+    outcomes, scores = {}, {}
+    by_site_rooms = defaultdict(list)
+    for r in rooms:
+        by_site_rooms[r.site_id].append(r)
+    by_site_shifts = defaultdict(list)
+    for s in shifts:
+        by_site_shifts[s.site_id].append(s)
+    for site, site_shifts in by_site_shifts.items():
+        taken = set()
+        for s in sorted(site_shifts, key=lambda x: x.shift_seq):
+            key = (site, s.shift_seq)
+            pool = [r for r in by_site_rooms[site] if r.room not in taken]
+            if not pool:
+                outcomes[key] = (None, 0, 0, "no_rooms_left")
+                continue
+            zs = defaultdict(int)
+            for r in pool:
+                zs[r.zone] += 1 if r.priority <= threshold else 0
+            zone = sorted(zs, key=lambda z: (-zs[z], z))[0]
+            scores[key] = {(z, n, z == zone) for z, n in zs.items()}
+            n = skipped = 0
+            stopped = False
+            for r in sorted((r for r in pool if r.zone == zone), key=lambda r: (r.priority, r.room_seq)):
+                if r.room in taken:
+                    continue
+                if r.room in blocked.get(key, set()):
+                    skipped += 1
+                    continue
+                if minutes * n + minutes > s.usable_min:
+                    stopped = True
+                    break
+                n += 1
+                taken.add(r.room)
+            if s.usable_min < minutes:
+                outcome = "too_short"
+            elif stopped:
+                outcome = "budget_full"
+            elif n == 0:
+                outcome = "all_blocked"
+            else:
+                outcome = "zone_exhausted"
+            outcomes[key] = (zone, n, skipped, outcome)
+    return outcomes, scores

@@ -58,3 +58,15 @@ def test_hot_site_alone_equals_its_rows_in_the_full_plan(spark, data_root):
     assert len(site) == 1
     full = jobs.one_week_roster(spark, d).where(f"site_id = {site[0].site_id}").select(*alone.columns)
     assert sorted(alone.collect()) == sorted(full.collect())
+
+
+def test_shift_outcomes_and_zone_scores_match_bruteforce(inputs):
+    shifts, rooms, bookings, s, r, b = inputs
+    want_out, want_scores = bruteforce.plan_trace(s, r, bruteforce.blocked_pairs(s, b))
+    alloc = rosters.one_week_allocation(shifts, rooms, bookings, trace=True)
+    got_out = {(x.site_id, x.shift_seq): (x.zone, x.picks, x.blocked, x.outcome) for x in alloc.outcomes.collect()}
+    assert got_out == want_out
+    got_scores = {}
+    for x in alloc.scores.collect():
+        got_scores.setdefault((x.site_id, x.shift_seq), set()).add((x.zone, x.score, x.chosen))
+    assert got_scores == want_scores
