@@ -49,11 +49,14 @@ def walk_order(rooms: DataFrame, order: str = ONE_WEEK) -> DataFrame:
     return rooms.withColumn("walk_pos", F.row_number().over(w))
 
 
-def room_ids(rooms: DataFrame) -> DataFrame:
-    """Dense per-site integer id of every distinct listed room name."""
+def with_room_ids(rooms: DataFrame) -> DataFrame:
+    """Cleaned rooms with ``room_id``: a dense per-site integer id of the room name.
+
+    Repeated rows of one name share its id. The window is partitioned by site only, so a
+    later window partitioned by (site, zone) reuses the same shuffle.
+    """
     w = Window.partitionBy("site_id").orderBy("room")
-    return (rooms.select("site_id", "room").distinct()
-            .withColumn("room_id", (F.row_number().over(w) - 1).cast("int")))
+    return rooms.withColumn("room_id", (F.dense_rank().over(w) - 1).cast("int"))
 
 
 @dataclass
@@ -106,8 +109,8 @@ def allocate(
     """
     spark = shifts.sparkSession
     unit_cols = tuple(unit_cols)
-    ids = room_ids(rooms)
-    ranked = walk_order(rooms, order).join(ids, ["site_id", "room"])
+    ranked = walk_order(with_room_ids(rooms), order)
+    ids = ranked.select("site_id", "room", "room_id").distinct()
     extra = [c for c in unit_cols if c != "site_id"]
     if extra:
         ranked = ranked.join(shifts.select(*unit_cols).distinct(), "site_id")
