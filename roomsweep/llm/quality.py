@@ -90,15 +90,18 @@ class AttentionModel:
                     self.weights[k] = self.weights[k] - rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
 
 
-def fit_quality(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
+def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
                 most: int = TRAIN_DOCS) -> AttentionModel:
-    """Fit the model on ``labelled`` rows with label 0 or 1; others, nulls among them, are left out.
+    """Fit the model on the ``docs`` that ``labels(doc_id, <label>)`` marks 0 or 1; other labels are left out.
 
-    At most ``most`` documents are used, chosen by a hash of their ids; their passages are encoded in
-    tasks and collected. Without rows the model scores every text by its random start.
+    At most ``most`` labels are used, chosen by a hash of their ids, so few that they are broadcast; the
+    passages of their documents are encoded in tasks and collected. Without any, the model scores every
+    text by its random start.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("doc_id"), text, F.col(label).cast("int").alias("label"))
-    chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "label", text).limit(most)
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
+    few = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+              .join(F.broadcast(few), "doc_id").select("doc_id", "label", "text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

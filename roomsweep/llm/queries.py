@@ -46,9 +46,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.AttentionModel:
     """The quality model fitted on labelled ``docs``, one fifth of them held out."""
-    labels = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("labelled"), F.col("quality").alias("label"))
-    known = docs.select("doc_id", "text").join(labels.where(fold_bucket("labelled", 5) != 0), F.col("doc_id") == F.col("labelled"))
-    return quality.fit_quality(known, label="label")
+    return quality.fit_quality(docs, read(spark, tables_dir, "labels").where(fold_bucket("doc_id", 5) != 0))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
