@@ -19,24 +19,25 @@ BOOKING_DAY_CODES = {"Mon": "Monday", "Tue": "Tuesday", "Weds": "Wednesday", "Th
 # Weekday codes of the shift sheet, mapped to full names.
 SHIFT_DAY_CODES = {"M": "Monday", "Tu": "Tuesday", "W": "Wednesday", "Th": "Thursday", "F": "Friday"}
 
+# Patterns end in \z: $ would also match before a final newline.
 # Accepted shift bound forms (yyyy-MM-dd HH:mm, yyyy-MM-ddTHH:mm:ss, M/d/yyyy H:mm), each
 # with its rewrite into the canonical "y-M-d H:m:s" text that a timestamp_ntz cast reads.
 SHIFT_TS_FORMS = [
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$", "$1-$2-$3 $4:$5:00"),
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$", "$1-$2-$3 $4:$5:$6"),
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$", "$3-$1-$2 $4:$5:00"),
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z", "$1-$2-$3 $4:$5:00"),
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\z", "$1-$2-$3 $4:$5:$6"),
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z", "$3-$1-$2 $4:$5:00"),
 ]
 
 # Accepted booking date forms (yyyy-MM-dd, M/d/yyyy, yyyy-MM-dd HH:mm:ss), rewritten the same
 # way; only the date part is kept.
 BOOKING_DATE_FORMS = [
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", "$1-$2-$3 00:00:00"),
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$1-$2 00:00:00"),
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$", "$1-$2-$3 $4:$5:$6"),
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$1-$2-$3 00:00:00"),
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$1-$2 00:00:00"),
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z", "$1-$2-$3 $4:$5:$6"),
 ]
 
 # A 12-hour clock time: h:mm or hh:mm, one space, AM or PM in any case.
-CLOCK_12H = r"^([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])$"
+CLOCK_12H = r"^([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])\z"
 
 
 def decode_day(code: Column, codes: dict[str, str]) -> Column:

@@ -288,7 +288,7 @@ def weekly_reset_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     shifts = i.shifts.withColumn("iso_year", timefmt.iso_year(F.col("start_ts")))
     units = ("site_id", "iso_year", "iso_week")
     alloc = rosters.one_week_allocation(shifts, i.rooms, i.bookings, unit_cols=units)
-    return (rosters.pick_rows(alloc.picks, shifts, i.rooms)
+    return (rosters.pick_rows(alloc, i.rooms)
             .select("site_id", F.col("iso_year").cast("int"), F.col("iso_week").cast("int"), "shift_seq",
                     "pick_seq", "person", "day", "room", "zone", "priority"))
 

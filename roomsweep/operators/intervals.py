@@ -1,12 +1,14 @@
-"""Bucketed interval-overlap join.
+"""Interval-overlap join over time buckets of several widths.
 
 Spark has no range join. Equality on a coarse key alone (site and weekday) would compare
 every shift with every booking of that weekday, which grows quadratically with history.
-Here both sides are exploded over the fixed-width time buckets they touch and joined on
-``keys + bucket`` with the overlap test as a residual predicate. A pair is kept only in
-the bucket that holds the start of its overlap (``max`` of the two starts), so every
-overlapping pair comes out exactly once, with no ``distinct`` afterwards. The bucket also
-spreads a hot site over many join keys, which keeps its rows out of a single task.
+Here each interval has a level: the narrowest bucket width that it fits in, so that it touches
+at most two buckets however long it is (the widest level takes all that is longer). It is listed there as the owner of the bucket, and at
+every wider level as a guest. Two intervals meet at the wider of their levels, where at least
+one of them is an owner; guests never meet guests, so short intervals are not compared across a
+wide bucket. A pair is kept only in the bucket that holds the start of its overlap (``max`` of
+the two starts), so every overlapping pair comes out exactly once, with no ``distinct``
+afterwards. The buckets also spread a hot site over many join keys.
 """
 
 from __future__ import annotations
@@ -14,20 +16,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_MICROS = 60 * 60_000_000  # one hour
+DEFAULT_BUCKET_MICROS = 4 * 60 * 60_000_000  # the narrowest bucket: four hours
+LEVELS, LEVEL_FACTOR = 4, 256  # four hours, six weeks, 30 years and over 7,000 years
 
 
 def floor_div(value: Column, width: int) -> Column:
     """Exact floor division of a long column by a positive constant."""
     w = F.lit(width)
-    return ((value - F.pmod(value, w)) / w).cast("long")
+    return F.round((value - F.pmod(value, w)) / w).cast("long")
 
 
-def bucket_span(start: Column, end: Column, width: int) -> Column:
-    """Buckets touched by ``[start, end)``; an empty or inverted interval keeps its start bucket."""
-    lo = floor_div(start, width)
-    hi = F.greatest(lo, floor_div(end - F.lit(1), width))
-    return F.sequence(lo, hi)
+def bucket_keys(start: Column, end: Column, width: int, side: str) -> Column:
+    """Where ``[start, end)`` is listed: an array of ``(level, bucket, meet)``.
+
+    ``meet`` says whom an entry looks for: ``both`` owners, or the ``left`` or ``right`` owner and a guest.
+    An empty or inverted interval counts as the moment of its start. A null bound gives null.
+    """
+    last = F.greatest(start, end - F.lit(1))
+    other = "right" if side == "left" else "left"
+    entries = []
+    for level in range(LEVELS):
+        step = width * LEVEL_FACTOR ** level
+        span = F.sequence(floor_div(start, step), floor_div(last, step))
+        fits = last - start < F.lit(step)
+        owned = fits if level == 0 else fits & (last - start >= F.lit(step // LEVEL_FACTOR))
+        if level == LEVELS - 1:
+            owned = last - start >= F.lit(step // LEVEL_FACTOR)
+        listed = lambda meet: F.transform(span, lambda b: F.struct(F.lit(level).alias("level"), b.alias("bucket"), F.lit(meet).alias("meet")))
+        none = F.array().cast("array<struct<level:int,bucket:bigint,meet:string>>")
+        entries.append(F.when(owned, F.concat(listed("both"), listed(side)))
+                       .when(fits, listed(other)).otherwise(none))
+    return F.when(start.isNotNull() & end.isNotNull(), F.concat(*entries))
 
 
 def overlap_join(
@@ -52,18 +71,21 @@ def overlap_join(
     rs, re_ = right_bounds
     # A null bound gives a null bucket list, which explodes to no rows: no explicit null
     # filter is needed, and none is pushed down to recompute the bounds at the scan.
-    lb = left.withColumn("_bucket", F.explode(bucket_span(F.col(ls), F.col(le), bucket_width)))
-    rb = right.withColumn("_bucket", F.explode(bucket_span(F.col(rs), F.col(re_), bucket_width)))
+    lb = left.select("*", F.inline_outer(bucket_keys(F.col(ls), F.col(le), bucket_width, "left")).alias("_level", "_bucket", "_meet"))
+    rb = right.select("*", F.inline_outer(bucket_keys(F.col(rs), F.col(re_), bucket_width, "right")).alias("_level", "_bucket", "_meet"))
     lb = lb.alias("_l")
     rb = rb.alias("_r")
     cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
-    cond.append(F.col("_l._bucket") == F.col("_r._bucket"))
+    cond += [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in ("_level", "_bucket", "_meet")]
     # Null-safe forms of the overlap test: a plain comparison would let the optimizer infer
     # isnotnull filters on the bounds and push them to the scan, recomputing every bound there.
     cond.append(F.coalesce(F.col(f"_l.{ls}") < F.col(f"_r.{re_}"), F.lit(False)))
     cond.append(F.coalesce(F.col(f"_l.{le}") > F.col(f"_r.{rs}"), F.lit(False)))
     anchor = F.greatest(F.col(f"_l.{ls}"), F.col(f"_r.{rs}"))
-    cond.append(floor_div(anchor, bucket_width) == F.col("_l._bucket"))
+    home = F.lit(None)
+    for level in range(LEVELS):
+        home = F.when(F.col("_l._level") == level, floor_div(anchor, bucket_width * LEVEL_FACTOR ** level)).otherwise(home)
+    cond.append(home == F.col("_l._bucket"))
     if extra is not None:
         cond.append(extra(lambda c: F.col(f"_l.{c}"), lambda c: F.col(f"_r.{c}")))
     joined = lb.join(rb, on=_and(cond), how="inner")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import timefmt
 from ..operators import conflicts
 from ..operators.intervals import join_on_parsed_keys
 from . import greedy
@@ -71,6 +72,15 @@ class Allocation:
         return (self.records.where(F.col("rec") == "pick")
                 .select(*self.unit_cols, "shift_seq", "pick_seq", "room_seq"))
 
+    @property
+    def shift_picks(self) -> DataFrame:
+        """Picks with the person, weekday and bounds of the shift that made each.
+
+        They come with the pick, so lines that share a ``shift_seq`` keep their own.
+        """
+        return (self.records.where(F.col("rec") == "pick")
+                .select(*self.unit_cols, "shift_seq", "pick_seq", "room_seq", "person", "day", "shift_start", "shift_end"))
+
     @property
     def outcomes(self) -> DataFrame:
         return (self.records.where(F.col("rec") == "shift")
@@ -116,7 +126,8 @@ def allocate(
         ranked = ranked.join(shifts.select(*unit_cols).distinct(), "site_id")
     windowed = conflicts.shift_windows(shifts, mode)
     null = {"room_id": "int", "zone": "string", "priority": "int", "walk_pos": "int", "usable_min": "double",
-            "blocked": "array<int>", "day": "string", "_ws": "long", "_we": "long"}
+            "blocked": "array<int>", "day": "string", "_ws": "long", "_we": "long",
+            "person": "string", "shift_start": "string", "shift_end": "string"}
 
     def rows(df, kind, seq, **given):
         cols = [F.col(c) for c in unit_cols] + [F.lit(kind).alias("kind"), seq.alias("seq")]
@@ -126,7 +137,8 @@ def allocate(
     room_rows = rows(ranked, 0, F.col("room_seq"), room_id=F.col("room_id"), zone=F.col("zone"),
                      priority=F.col("priority"), walk_pos=F.col("walk_pos"))
     shift_rows = rows(windowed, 2, F.col("shift_seq"), usable_min=F.col("usable_min"), day=F.col("day"),
-                      _ws=F.col("_ws"), _we=F.col("_we"))
+                      _ws=F.col("_ws"), _we=F.col("_we"), person=F.col("person"),
+                      shift_start=timefmt.hh_mm(F.col("start_ts")), shift_end=timefmt.hh_mm(F.col("end_ts")))
     stream = room_rows.unionByName(shift_rows)
     if bookings is not None:
         unit_windows = windowed.select(*unit_cols, "day", "_ws", "_we").distinct()
@@ -135,7 +147,8 @@ def allocate(
         stream = stream.unionByName(rows(blocked, 1, F.lit(0).cast("long"), blocked=F.col("blocked"),
                                          day=F.col("day"), _ws=F.col("_ws"), _we=F.col("_we")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stream = stream.repartition(parts, *unit_cols).sortWithinPartitions(*unit_cols, "kind", "seq")
+    stream = stream.repartition(parts, *unit_cols).sortWithinPartitions(
+        *unit_cols, "kind", "seq", "_ws", "_we", "person", "day")
     unit_schema = T.StructType([shifts.schema[c] for c in unit_cols])
     unit_fields = [(f.name, _arrow_type(f.dataType)) for f in unit_schema.fields]
     out_schema = T.StructType(list(unit_schema.fields) + [
@@ -144,6 +157,8 @@ def allocate(
         T.StructField("zone", T.StringType()), T.StructField("score", T.LongType()),
         T.StructField("chosen", T.BooleanType()), T.StructField("picks", T.IntegerType()),
         T.StructField("blocked", T.IntegerType()), T.StructField("outcome", T.StringType()),
+        T.StructField("person", T.StringType()), T.StructField("day", T.StringType()),
+        T.StructField("shift_start", T.StringType()), T.StructField("shift_end", T.StringType()),
     ])
     fn = _unit_function(unit_fields, minutes, threshold,
                         float(minutes if short_min is None else short_min), trace)

@@ -32,7 +32,12 @@ OUTPUT_FIELDS = [
     ("picks", pa.int32()),
     ("blocked", pa.int32()),
     ("outcome", pa.string()),
+    ("person", pa.string()),
+    ("day", pa.string()),
+    ("shift_start", pa.string()),
+    ("shift_end", pa.string()),
 ]
+SHIFT_FIELDS = ("person", "day", "shift_start", "shift_end")  # go along with each pick
 
 
 class OrderError(RuntimeError):
@@ -126,7 +131,7 @@ class _Out:
         self.n = 0
 
     def add(self, rec, shift_seq, pick_seq=None, room_seq=None, zone=None, score=None, chosen=None,
-            picks=None, blocked=None, outcome=None):
+            picks=None, blocked=None, outcome=None, shift=(None, None, None, None)):
         c = self.cols
         c["rec"].append(rec)
         c["shift_seq"].append(shift_seq)
@@ -138,6 +143,8 @@ class _Out:
         c["picks"].append(picks)
         c["blocked"].append(blocked)
         c["outcome"].append(outcome)
+        for name, value in zip(SHIFT_FIELDS, shift):
+            c[name].append(value)
         self.n += 1
 
     def batch(self):
@@ -199,8 +206,9 @@ def allocate_unit(key, batches, unit_fields, minutes, threshold, short_min, trac
         usable = shifts.column("usable_min").to_pylist()
         keys = zip(shifts.column("day").to_pylist(), shifts.column("_ws").to_pylist(),
                    shifts.column("_we").to_pylist())
-        for seq, u, w in zip(seqs[first_shift:], usable, keys):
-            _one_shift(pool, out, seq, u, windows.get(w, empty), minutes, short_min, trace)
+        lines = zip(*(shifts.column(name).to_pylist() for name in SHIFT_FIELDS))
+        for seq, u, w, line in zip(seqs[first_shift:], usable, keys, lines):
+            _one_shift(pool, out, seq, u, windows.get(w, empty), minutes, short_min, trace, line)
             if out.n >= FLUSH_ROWS:
                 yield out.batch()
     if out.n:
@@ -226,7 +234,7 @@ def _exhausted(unit_fields, key, seqs):
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _one_shift(pool, out, seq, usable, blocked, minutes, short_min, trace):
+def _one_shift(pool, out, seq, usable, blocked, minutes, short_min, trace, line):
     z = pool.best_zone() if pool.total > 0 else None
     if z is None:
         out.add("shift", seq, picks=0, blocked=0, outcome="no_rooms_left")
@@ -237,7 +245,7 @@ def _one_shift(pool, out, seq, usable, blocked, minutes, short_min, trace):
                 out.add("score", seq, zone=zname, score=pool.score[zz], chosen=zz == z)
     picks, skipped, stopped = pool.walk(z, blocked, usable, minutes)
     for n, r in enumerate(picks, start=1):
-        out.add("pick", seq, pick_seq=n, room_seq=pool.seq[r], zone=pool.zone_names[z])
+        out.add("pick", seq, pick_seq=n, room_seq=pool.seq[r], zone=pool.zone_names[z], shift=line)
     if usable < short_min:
         outcome = "too_short"
     elif stopped:

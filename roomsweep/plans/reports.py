@@ -70,9 +70,10 @@ def two_week_split_balance(two_week: DataFrame) -> DataFrame:
 def high_priority_unchecked(unchecked_one: DataFrame, unchecked_two: DataFrame,
                             threshold: int = HIGH_PRIORITY) -> DataFrame:
     """Urgent names left unchecked by both plans, with their smallest zone and priority."""
-    one = unchecked_one.where(F.col("priority") <= threshold)
-    two = unchecked_two.where(F.col("priority") <= threshold).select("site_id", "room").distinct()
-    return (one.join(two, ["site_id", "room"], "left_semi")
+    urgent = lambda rows: rows.where(F.col("priority") <= threshold).select("site_id", "room").distinct()
+    names = urgent(unchecked_one).join(urgent(unchecked_two), ["site_id", "room"], "left_semi")
+    # All unchecked rows of a name count for its zone, not only the urgent ones.
+    return (unchecked_one.join(names, ["site_id", "room"], "left_semi")
             .groupBy("site_id", "room").agg(F.min("zone").alias("zone"), F.min("priority").alias("priority")))
 
 

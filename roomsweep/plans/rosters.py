@@ -34,20 +34,17 @@ def two_week_allocation(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame
     return allocate(shifts, rooms, bookings, minutes=minutes, order=TWO_WEEK)
 
 
-def pick_rows(picks: DataFrame, shifts: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Picks joined with their shift and room attributes."""
-    s = shifts.select("site_id", "shift_seq", "person", "day", "start_ts", "end_ts")
+def pick_rows(allocation: Allocation, rooms: DataFrame) -> DataFrame:
+    """Picks with the attributes of their shift and room."""
     r = rooms.select("site_id", "room_seq", "room", "building", "zone", "priority", "room_type")
-    return (picks.join(s, ["site_id", "shift_seq"]).join(r, ["site_id", "room_seq"])
-            .withColumn("shift_start", timefmt.hh_mm(F.col("start_ts")))
-            .withColumn("shift_end", timefmt.hh_mm(F.col("end_ts"))))
+    return allocation.shift_picks.join(r, ["site_id", "room_seq"])
 
 
 def one_week_roster(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None,
                     allocation: Allocation | None = None) -> DataFrame:
     """One row per pick of the one-week plan, with shift and room attributes."""
     allocation = allocation or one_week_allocation(shifts, rooms, bookings)
-    return pick_rows(allocation.picks, shifts, rooms).select(*ONE_WEEK_COLUMNS)
+    return pick_rows(allocation, rooms).select(*ONE_WEEK_COLUMNS)
 
 
 def split_two_weeks(rows: DataFrame) -> DataFrame:
@@ -64,7 +61,7 @@ def two_week_roster(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | N
                     allocation: Allocation | None = None) -> DataFrame:
     """Picks at the halved check time, each person's weekday split over weeks 1 and 2."""
     allocation = allocation or two_week_allocation(shifts, rooms, bookings)
-    return split_two_weeks(pick_rows(allocation.picks, shifts, rooms)).select(*TWO_WEEK_COLUMNS)
+    return split_two_weeks(pick_rows(allocation, rooms)).select(*TWO_WEEK_COLUMNS)
 
 
 def picked_names(picks: DataFrame, rooms: DataFrame) -> DataFrame:
