@@ -22,7 +22,9 @@ COUNTERS = 1 << 18
 #: Pieces into which the global order is cut; overlaps are counted in each and summed.
 FRAGMENTS = 8
 #: 64-bit words in a parity sketch.
-SKETCH = 16
+SKETCH = 8
+#: Ids of up to this many candidates (8 bytes each) are broadcast to find their texts; more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 class Shingler:
@@ -164,8 +166,12 @@ def _may_link(a: str, b: str, least: int) -> Column:
     return sizes & ((100 + least) * apart <= (100 - least) * (n_a + n_b))
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame, least: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, counts: np.ndarray, size: int, sizes: DataFrame, least: int) -> DataFrame:
     """Those of ``pairs(a, b)`` that are similar enough, by the sum of their overlaps in each fragment."""
+    pairs = staged(pairs, "candidate-pairs")
+    ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    fragments = staged(_fragments(docs.join(ids, "doc_id", "left_semi"), counts, size), "shingle-fragments")
     of = lambda end: fragments.select(F.col("doc_id").alias(end), "fragment", F.col("members").alias(f"members_{end}"))
     n = lambda end: sizes.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"))
     partial = (pairs.join(of("a"), "a").join(of("b"), ["b", "fragment"])
@@ -203,12 +209,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = staged(entries.withColumn("hub", hub).withColumn("held", F.count(F.lit(1)).over(by_shingle))
                     .where("held > 1").drop("held"), "shared-rare-shingles")
     looks = staged(sets.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "n", "sketch"), "sketches")
-    fragments = staged(_fragments(docs.join(looks, "doc_id", "left_semi"), counts, size), "shingle-fragments")
 
     look = lambda name: looks.select(F.col("doc_id").alias(name), F.struct("n", "sketch").alias(f"look_{name}"))
     stars = shared.where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     likely = stars.join(look("a"), "a").join(look("b"), "b").where(_may_link("look_a", "look_b", least)).select("a", "b")
-    first_links = staged(_linked(likely, fragments, looks, least), "links-to-hubs")
+    first_links = staged(_linked(likely, docs, counts, size, looks, least), "links-to-hubs")
     groups = connected_components(first_links)
 
     placed = (shared.select("doc_id", "shingle").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -222,7 +227,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     across = (left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                         & _may_link("x", "y", least))
               .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
-    links = staged(first_links.union(_linked(across, fragments, looks, least)), "links")
+    links = staged(first_links.union(_linked(across, docs, counts, size, looks, least)), "links")
     groups = connected_components(links)
 
     named = (sets.select("same", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
