@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     entries = sets.select("doc_id", F.explode("rare").alias("shingle"))
     hub = F.min(F.struct(F.xxhash64("shingle", "doc_id").alias("rank"), F.col("doc_id").alias("id"))).over(by_shingle)["id"]
     shared = staged(entries.withColumn("hub", hub).withColumn("held", F.count(F.lit(1)).over(by_shingle))
-                    .where("held > 1").drop("held"), "shared-rare-shingles")
+                    .where("held > 1"), "shared-rare-shingles")
     looks = staged(sets.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "n", "sketch"), "sketches")
 
     look = lambda name: looks.select(F.col("doc_id").alias(name), F.struct("n", "sketch").alias(f"look_{name}"))
@@ -216,7 +216,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first_links = staged(_linked(likely, docs, counts, size, looks, least), "links-to-hubs")
     groups = connected_components(first_links)
 
-    placed = (shared.select("doc_id", "shingle").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    # Of a shingle that two documents share, the first round has already judged the only pair.
+    placed = (shared.where("held > 2").select("doc_id", "shingle").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     # Of each shingle, the members outside its most common group are held against all the others.
     held = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
