@@ -316,7 +316,13 @@ def conflict_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    rosters.one_week_roster(i.shifts, i.rooms, None))
 
 
-def plan_all_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plan every site into a fresh output folder and return the per-site summary."""
+def plan_all_sites(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   buckets_per_batch: int | None = None) -> DataFrame:
+    """Plan every site into ``out_dir`` and return the per-site summary.
+
+    A run on the folder of a stopped one goes on after the last batch of sites that it finished.
+    Without a folder, the output goes to a fresh one under the checkpoint folder.
+    """
     raw = read_tables(spark, tables_dir, "sites", "shifts", "rooms", "bookings")
-    return plan_sites.plan_all_sites(spark, raw, scratch_path(spark, "plan_all_sites"))
+    return plan_sites.plan_all_sites(spark, raw, out_dir or scratch_path(spark, "plan_all_sites"),
+                                     buckets_per_batch=buckets_per_batch)

@@ -3,7 +3,8 @@
 Sites are hashed into ``site_bucket`` groups. Outputs are written partitioned by bucket
 with dynamic partition overwrite, and after each batch of buckets a marker table records
 its finished sites. A rerun skips finished buckets and rewrites unfinished ones whole,
-so a stop at any point never leaves duplicates and a second run changes nothing.
+so a stop at any point never leaves duplicates and a second run changes nothing. The markers
+note the number of buckets, and a rerun with another number is refused.
 Hash buckets keep the folder count fixed however many sites there are, where one folder
 per site would not.
 """
@@ -26,12 +27,15 @@ def site_bucket(site_id, buckets: int):
     return F.pmod(F.xxhash64(site_id), F.lit(buckets)).cast("int")
 
 
-def _finished_buckets(spark: SparkSession, out_dir: str) -> set[int]:
+def _finished_buckets(spark: SparkSession, out_dir: str, buckets: int) -> set[int]:
     from ..operators.merge import _fs
     fs, p, _ = _fs(spark, f"{out_dir}/{FINISHED}")
     if not fs.exists(p):
         return set()
-    return {r.site_bucket for r in spark.read.parquet(f"{out_dir}/{FINISHED}").select("site_bucket").distinct().collect()}
+    found = spark.read.parquet(f"{out_dir}/{FINISHED}").select("site_bucket", "buckets").distinct().collect()
+    if any(r.buckets != buckets for r in found):
+        raise ValueError(f"{out_dir} was planned with {found[0].buckets} buckets, not {buckets}")
+    return {r.site_bucket for r in found}
 
 
 def plan_all_sites(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
@@ -49,7 +53,7 @@ def plan_all_sites(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
     rooms = b(clean.clean_rooms(raw["rooms"]))
     bookings = clean.clean_bookings(raw["bookings"])
 
-    done = _finished_buckets(spark, out_dir)
+    done = _finished_buckets(spark, out_dir, buckets)
     todo = sorted(set(range(buckets)) - done)
     step = buckets_per_batch or len(todo) or 1
     for i in range(0, len(todo), step):
@@ -68,10 +72,11 @@ def plan_all_sites(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
                  "two_week_roster": ["site_id", "person", "day_label", "priority", "building", "room"],
                  "unchecked_one_week": ["site_id", "rank"]}
         for name, df in outputs.items():
-            (b(df).repartition("site_bucket").sortWithinPartitions(*order[name])
+            # The partition column leads, or the writer would sort by it anew and lose the order.
+            (b(df).repartition("site_bucket").sortWithinPartitions("site_bucket", *order[name])
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("site_bucket").parquet(f"{out_dir}/{name}"))
-        sites.where(in_chunk).write.mode("append").parquet(f"{out_dir}/{FINISHED}")
+        sites.where(in_chunk).withColumn("buckets", F.lit(buckets)).write.mode("append").parquet(f"{out_dir}/{FINISHED}")
     return summary(spark, out_dir, sites, shifts, rooms)
 
 

@@ -33,13 +33,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and return it with its lineage cut.
 
-    Without a configured checkpoint folder the frame is returned as it is, so results stay
-    right and only the shared work is recomputed by each consumer.
+    Raises ``NoCheckpointDir`` on a cluster whose session names no such folder.
     """
-    try:
-        checkpoint_dir(df.sparkSession)
-    except NoCheckpointDir:
-        return df
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

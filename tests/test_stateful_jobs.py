@@ -1,6 +1,9 @@
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from roomsweep.operators import clean, merge
@@ -75,6 +78,21 @@ def test_plan_all_sites_resumes_without_duplicates(spark, scratch):
     assert [(r.site_id, r.usable_shifts, r.one_week_picks, r.two_week_picks, r.unchecked_one_week, r.rooms)
             for r in first] == [(1, 5, 5, 8, 4, 9), (2, 5, 5, 8, 4, 9)]
     assert spark.read.parquet(f"{out}/one_week_roster").count() == 10
+    with pytest.raises(ValueError, match="4 buckets"):
+        plan_sites.plan_all_sites(spark, raw, out, buckets=8)
+
+
+def test_written_rosters_keep_their_order(spark, data_root, scratch):
+    plan_sites.plan_all_sites(spark, read_tables(spark, os.path.join(data_root, "sf0.001"), "sites", "shifts", "rooms", "bookings"),
+                              scratch, buckets=2)
+    orders = {"one_week_roster": ["site_id", "shift_seq", "pick_seq"],
+              "two_week_roster": ["site_id", "person", "day_label", "priority", "building", "room"]}
+    for name, order in orders.items():
+        files = glob.glob(f"{scratch}/{name}/site_bucket=*/*.parquet")
+        assert files
+        for file in files:
+            rows = [[(v is not None, v) for v in row.values()] for row in pq.ParquetFile(file).read(order).to_pylist()]
+            assert rows == sorted(rows)
 
 
 def test_plan_properties_on_real_tables(spark, data_root):
