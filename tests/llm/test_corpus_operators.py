@@ -99,7 +99,8 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(201), 0), 400: 400, 500: 400}
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("batch", [3, 10000])  # small batches part the rows of one anchor
+def test_repeated_passages(spark, docs, batch):
     texts, first = {i: t.encode() for i, t in texts_of(docs).items()}, {}
     for i in sorted(texts):
         for k in range(len(texts[i]) - 49):
@@ -111,7 +112,12 @@ def test_repeated_passages(docs):
             if first[t[k:k + 50]] < i:
                 gone[k:k + 50] = b"x" * 50
         wanted[i] = (len(t), gone.count(b"x"), len(re.findall(b"x+", gone)), bytes(b for b, g in zip(t, gone) if not g))
-    got = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in suffix_dedup.remove_repeats(docs).collect()}
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, batch)
+    try:
+        got = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in suffix_dedup.remove_repeats(docs).collect()}
+    finally:
+        spark.conf.unset(setting)
     assert got == wanted
 
 
