@@ -21,8 +21,10 @@ SHINGLE, LEAST = 5, 80
 COUNTERS = 1 << 18
 #: Pieces into which the global order is cut; overlaps are counted in each and summed.
 FRAGMENTS = 8
-#: 64-bit words in a parity sketch.
+#: 64-bit words in a short parity sketch; a long one has two to four bits for each shingle.
 SKETCH = 8
+#: Orders of documents, one of which each shingle uses to name its hub. Few, so that near copies meet at the same hubs.
+ORDERS = 4
 #: Ids of up to this many candidates (8 bytes each) are broadcast to find their texts; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -101,34 +103,42 @@ def _counters(docs: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
+def _parities(members: np.ndarray, words: int) -> np.ndarray:
+    """Whether an odd number of ``members`` fell to each bit of so many 64-bit words (a power of two)."""
+    at = (members >> np.uint64(24) & np.uint64(64 * words - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=64 * words) & 1).astype(bool)).view(np.int64)
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(x) for x in parts]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(parts or [np.zeros(0, np.int64)]))
+
+
 def _profiles(docs: DataFrame, counts: np.ndarray, size: int, least: int) -> DataFrame:
-    """``doc_id, same, n, sketch, rare``: a digest of the set, its size, a sketch, and its rarest shingles.
+    """``doc_id, same, n, sketch, outline, rare``: a digest of the set, its size, a short and a long sketch, its rarest shingles.
 
     Two sets that are similar enough share one of the first n - (least needed) + 1 shingles in any common
     order; the order is by counter, rare ones first, then by hash. A bit of the sketch says whether an odd
     number of shingles fell to it, so two sketches differ in at most as many bits as the sets in members.
     """
     schema = T.StructType([docs.schema["doc_id"], T.StructField("same", T.BinaryType()), T.StructField("n", T.LongType()),
-                           T.StructField("sketch", T.ArrayType(T.LongType())), T.StructField("rare", T.ArrayType(T.LongType()))])
+                           *(T.StructField(name, T.ArrayType(T.LongType())) for name in ("sketch", "outline", "rare"))])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, bits = Shingler(size), np.uint64(64 * SKETCH - 1)
+        shingle = Shingler(size)
         for batch in batches:
-            same, sizes, sketches, rare = [], [], [], []
+            same, sizes, sketches, outlines, rare = [], [], [], [], []
             for members in shingle.sets(batch.column(1)):
                 n = len(members)
                 same.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
                 sizes.append(n)
-                odd = np.bincount((members >> np.uint64(40) & bits).astype(np.int64), minlength=64 * SKETCH) & 1
-                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
+                sketches.append(_parities(members, SKETCH))
+                outlines.append(_parities(members, 1 << (n // 32).bit_length()))
                 prefix = n - -(-least * n // 100) + 1 if n else 0
                 order = np.lexsort((members, counts[(members % np.uint64(COUNTERS)).astype(np.int64)]))
                 rare.append(members[order[:prefix]].view(np.int64))
-            ends = np.cumsum([0] + [len(x) for x in rare]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * SKETCH, np.concatenate(sketches or [np.zeros(0, np.int64)])),
-                 pa.ListArray.from_arrays(ends, np.concatenate(rare or [np.zeros(0, np.int64)]))], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()),
+                                              _lists(sketches), _lists(outlines), _lists(rare)], names=schema.names)
 
     return docs.mapInArrow(profile, schema)
 
@@ -150,9 +160,7 @@ def _fragments(docs: DataFrame, counts: np.ndarray, size: int) -> DataFrame:
                     ids.append(name)
                     fragments.append(k)
                     parts.append(members[at == k].view(np.int64))
-            ends = np.cumsum([0] + [len(x) for x in parts]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, batch.column(0).type), pa.array(fragments, pa.int32()),
-                                              pa.ListArray.from_arrays(ends, np.concatenate(parts or [np.zeros(0, np.int64)]))],
+            yield pa.RecordBatch.from_arrays([pa.array(ids, batch.column(0).type), pa.array(fragments, pa.int32()), _lists(parts)],
                                              names=schema.names)
 
     return docs.mapInArrow(cut, schema)
@@ -166,18 +174,31 @@ def _may_link(a: str, b: str, least: int) -> Column:
     return sizes & ((100 + least) * apart <= (100 - least) * (n_a + n_b))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, counts: np.ndarray, size: int, sizes: DataFrame, least: int) -> DataFrame:
+def _outlines_allow(least: int) -> Column:
+    """False only where long sketches prove that two sets are not similar enough.
+
+    A longer sketch is cut into pieces of the shorter one's length and these are laid over each other.
+    """
+    words = F.least(F.size("outline_a"), F.size("outline_b"))
+    laid = lambda x, i: F.aggregate(F.sequence(i, F.size(x) - 1, words), F.lit(0).cast("long"), lambda bits, k: bits.bitwiseXOR(F.get(x, k)))
+    fold = lambda x: F.when(F.size(x) > words, F.transform(F.sequence(F.lit(0), words - 1), lambda i: laid(F.col(x), i))).otherwise(F.col(x))
+    apart = F.aggregate(F.zip_with(fold("outline_a"), fold("outline_b"), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda x, y: x + y)
+    return (100 + least) * apart <= (100 - least) * (F.col("n_a") + F.col("n_b"))
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, counts: np.ndarray, size: int, profiles: DataFrame, least: int) -> DataFrame:
     """Those of ``pairs(a, b)`` that are similar enough, by the sum of their overlaps in each fragment."""
-    pairs = staged(pairs, "candidate-pairs")
+    seen = lambda end: profiles.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("outline").alias(f"outline_{end}"))
+    pairs = staged(pairs.join(seen("a"), "a").join(seen("b"), "b").where(_outlines_allow(least)).select("a", "b", "n_a", "n_b"),
+                   "candidate-pairs")
     ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     fragments = staged(_fragments(docs.join(ids, "doc_id", "left_semi"), counts, size), "shingle-fragments")
     of = lambda end: fragments.select(F.col("doc_id").alias(end), "fragment", F.col("members").alias(f"members_{end}"))
-    n = lambda end: sizes.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"))
     partial = (pairs.join(of("a"), "a").join(of("b"), ["b", "fragment"])
-               .select("a", "b", F.size(F.array_intersect("members_a", "members_b")).alias("common")))
+               .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("members_a", "members_b")).alias("common")))
     common = F.col("common")
-    return (partial.groupBy("a", "b").agg(F.sum("common").alias("common")).join(n("a"), "a").join(n("b"), "b")
+    return (partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
             .where(100 * common >= least * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
@@ -201,19 +222,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     counts = _counters(docs, size)
     profiles = staged(_profiles(docs, counts, size, least), "shingle-profiles")
-    sets = profiles.where("n > 0").groupBy("same").agg(F.min(F.struct("doc_id", "n", "sketch", "rare")).alias("first")).select("same", "first.*")
+    sets = profiles.where("n > 0").groupBy("same").agg(F.min(F.struct("doc_id", "rare")).alias("first")).select("first.*")
 
     by_shingle = Window.partitionBy("shingle")
     entries = sets.select("doc_id", F.explode("rare").alias("shingle"))
-    hub = F.min(F.struct(F.xxhash64("shingle", "doc_id").alias("rank"), F.col("doc_id").alias("id"))).over(by_shingle)["id"]
+    hub = F.min(F.struct(F.xxhash64(F.pmod("shingle", F.lit(ORDERS)), "doc_id").alias("rank"), F.col("doc_id").alias("id"))).over(by_shingle)["id"]
     shared = staged(entries.withColumn("hub", hub).withColumn("held", F.count(F.lit(1)).over(by_shingle))
                     .where("held > 1"), "shared-rare-shingles")
-    looks = staged(sets.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "n", "sketch"), "sketches")
+    looks = staged(profiles.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "n", "sketch"), "sketches")
 
     look = lambda name: looks.select(F.col("doc_id").alias(name), F.struct("n", "sketch").alias(f"look_{name}"))
     stars = shared.where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     likely = stars.join(look("a"), "a").join(look("b"), "b").where(_may_link("look_a", "look_b", least)).select("a", "b")
-    first_links = staged(_linked(likely, docs, counts, size, looks, least), "links-to-hubs")
+    first_links = staged(_linked(likely, docs, counts, size, profiles, least), "links-to-hubs")
     groups = connected_components(first_links)
 
     # Of a shingle that two documents share, the first round has already judged the only pair.
@@ -228,11 +249,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     across = (left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                         & _may_link("x", "y", least))
               .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
-    links = staged(first_links.union(_linked(across, docs, counts, size, looks, least)), "links")
-    groups = connected_components(links)
-
-    named = (sets.select("same", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-             .select("same", F.coalesce("component", "doc_id").alias("component_id")))
+    group = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
+    links = (_linked(across, docs, counts, size, profiles, least).join(group("a"), "a", "left").join(group("b"), "b", "left")
+             .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
+    merged = connected_components(staged(links, "links-of-groups")).select(F.col("id").alias("group"), F.col("component").alias("whole"))
+
+    named = (profiles.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("id")).join(groups, "id", "left")
+             .select("same", F.coalesce("component", "id").alias("group")).join(merged, "group", "left")
+             .select("same", F.coalesce("whole", "group").alias("component_id")))
     return (profiles.select("doc_id", "n", "same").join(named, "same", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 

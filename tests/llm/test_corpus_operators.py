@@ -78,7 +78,8 @@ def test_contamination(spark, docs, limit):
     assert decontaminate.contamination(docs, tests.limit(0)).where("contaminated").count() == 0
 
 
-def test_near_duplicates(docs):
+@pytest.mark.parametrize("least", [80, 30])
+def test_near_duplicates(docs, least):
     def shingles(t):
         w = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
         return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
@@ -87,13 +88,15 @@ def test_near_duplicates(docs):
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    got = {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(docs).collect()}
+    got = {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(docs, least=least).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("rest", [0, 50, components.REST])  # links that are left for the last step
+def test_components_of_a_long_chain(spark, monkeypatch, rest):
+    monkeypatch.setattr(components, "REST", rest)
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400)], "a long, b long")
     got = dict(map(tuple, components.connected_components(links).collect()))
     assert got == {**dict.fromkeys(range(201), 0), 400: 400, 500: 400}
