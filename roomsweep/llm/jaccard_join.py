@@ -257,7 +257,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = (profiles.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("id")).join(groups, "id", "left")
              .select("same", F.coalesce("component", "id").alias("group")).join(merged, "group", "left")
              .select("same", F.coalesce("whole", "group").alias("component_id")))
-    named = staged(named, "group-names")  # read anew, so that Spark can split the join where one text has very many copies
     return (profiles.select("doc_id", "n", "same").join(named, "same", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
