@@ -17,6 +17,8 @@ HIDDEN = frozenset("head title script style template noscript object iframe svg
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their end tag.
 RAW = frozenset("script style textarea title iframe noscript xmp".split())
+#: Start tags that leave an open head open; all others, and text, begin the body.
+IN_HEAD = frozenset("base link meta title style script noscript noframes template".split())
 #: Blocks, by the number of empty lines that set them apart.
 BLOCKS = dict.fromkeys("html body div section article aside header footer nav main address form fieldset details "
                        "summary figcaption li dt dd caption center legend option".split(), 0)
@@ -65,9 +67,15 @@ def build_tree(page: str) -> Element:
             if open_elements[k].tag in bounds:
                 return
 
+    def add_text(value: str) -> None:
+        value = html.unescape(value)
+        if open_elements[-1].tag == "head" and value.strip(" \t\n\r\f"):
+            open_elements.pop()
+        open_elements[-1].children.append(value)
+
     while match := TOKEN.search(page, at):
         if match.start() > at:
-            open_elements[-1].children.append(html.unescape(page[at:match.start()]))
+            add_text(page[at:match.start()])
         at, tag = match.end(), (match[2] or "").lower()
         if not tag:
             continue
@@ -77,6 +85,8 @@ def build_tree(page: str) -> Element:
             else:
                 close({tag}, CELLS | {"table"} if tag not in CELLS | PARTS | {"tr", "table"} else {"table"} - {tag})
             continue
+        if open_elements[-1].tag == "head" and tag not in IN_HEAD:
+            open_elements.pop()
         if tag in ENDS_PARAGRAPH:
             close({"p"}, CELLS | {"table", "caption", "button"})
         if tag in IMPLIED_ENDS:
@@ -90,7 +100,7 @@ def build_tree(page: str) -> Element:
         elif tag not in VOID:
             open_elements.append(element)
     if at < len(page):
-        open_elements[-1].children.append(html.unescape(page[at:]))
+        add_text(page[at:])
     return root
 
 

@@ -164,6 +164,12 @@ def test_html():
     assert html_text.visible_text(None) == html_text.visible_text("<p") .replace("<p", "") == ""
 
 
+@pytest.mark.parametrize("rest", ["<p>Text <b>on</b>", "Text <b>on</b>", "<template><p>no</template>\n<div>Text on", "</head><body>Text on"])
+def test_html_head_without_end_tag(rest):
+    page = "<html><head>\n<meta charset=utf-8><title>no</title><style>no</style>\n<script>no</script>"
+    assert html_text.visible_text(page + rest) == "Text on"
+
+
 def test_mix(docs, spark):
     rows = [(i, "x" * 40, "big" if i < 80 else "small" if i < 90 else None) for i in range(95)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
