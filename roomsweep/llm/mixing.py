@@ -60,11 +60,13 @@ def find_exponent(sizes: DataFrame, most_repeats: float | None = None, least_ent
 def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
         most_repeats: float | None = 2.0, least_entropy: float | None = None, budget: int | None = None,
         tokens: Callable[[Column], Column] = approximate_tokens, block_tokens: int = BLOCK_TOKENS,
-        seed: int = 0) -> DataFrame:
+        seed: int = 0, positions: bool = False) -> DataFrame:
     """Which documents are read, how often and in which order.
 
     Returns one row for each reading of a document: ``doc_id, source, pass, block, place, turn, tokens``.
     Reading in order of ``turn, source, place`` keeps the sources close to their weights all along.
+    With ``positions`` there is also ``position``: which share of its source's tokens is read before it. That
+    order keeps the weights within blocks too, and so also where sources have few blocks.
 
     A source's weight is its token share to the power that ``find_exponent`` gives, normalised. ``budget``
     is how many tokens to read in all; by default just enough for every source to be read whole, so that
@@ -94,20 +96,27 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: s
     in_turn = Window.partitionBy("key", "pass").orderBy(F.xxhash64("block", "pass", F.lit(seed)), "block")
     blocks = (readings.groupBy("key", "pass", "block", "repeats", "size").agg(F.sum("tokens").alias("held"))
               .withColumn("before", F.sum("held").over(in_turn) - F.col("held"))
+              .withColumn("goal", F.greatest(F.col("repeats") * F.col("size"), F.lit(1)))
               .select("key", "pass", "block",
                       ((F.col("repeats") - F.col("pass")) * F.col("size") - F.col("before")).alias("left"),
-                      ((F.col("pass") * F.col("size") + F.col("before")) / F.greatest(F.col("repeats") * F.col("size"), F.lit(1))).alias("turn")))
+                      ((F.col("pass") * F.col("size") + F.col("before")) / F.col("goal")).alias("turn"), "goal"))
     within = Window.partitionBy("key", "pass", "block").orderBy(F.xxhash64("doc_id", "pass", F.lit(seed)), "doc_id")
     earlier = F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
     return (readings.select("key", "pass", "block", "doc_id", "source", "tokens", "repeats").join(blocks, ["key", "pass", "block"])
             .withColumn("place", F.row_number().over(within)).withColumn("earlier", earlier)
             .where((F.col("pass") + 1 <= F.col("repeats")) | (F.col("earlier") < F.col("left")))
-            .select("doc_id", "source", "pass", "block", "place", "turn", "tokens"))
+            .select("doc_id", "source", "pass", "block", "place", "turn", "tokens",
+                    *[(F.col("turn") + F.col("earlier") / F.col("goal")).alias("position")] * positions))
 
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
-    """``docs`` with each row as often as ``mix`` reads it; ids must be unique."""
-    readings = mix(docs, doc_id, **settings).groupBy(F.col("doc_id").alias("__id")).agg(F.count(F.lit(1)).cast("int").alias("__times"))
+    """``docs`` with a row for each time that ``mix`` reads it, in the order of reading; ids must be unique.
+
+    Partitions hold ranges of that order, so files written from them do too. Other readings of a document
+    belong to other passes over its source, with documents of all sources between them.
+    """
+    order = ["__position", "__source", "__place"]
+    readings = mix(docs, doc_id, positions=True, **settings).select(
+        F.col("doc_id").alias("__id"), *(F.col(name[2:]).alias(name) for name in order))
     return (docs.join(readings, F.col(doc_id).eqNullSafe(F.col("__id")))
-            .withColumn("__reading", F.explode(F.sequence(F.lit(1), F.col("__times"))))
-            .drop("__id", "__times", "__reading"))
+            .repartitionByRange(*order).sortWithinPartitions(*order).drop("__id", *order))

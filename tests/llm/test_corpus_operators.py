@@ -184,6 +184,22 @@ def test_mix(docs, spark):
     assert mixing.mix(docs).count() >= len(TEXTS) and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_come_in_reading_order(spark, scratch):
+    rows = [(i, "x" * 40, "big" if i < 80 else "small" if i < 90 else None, i * 2) for i in range(95)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, place long").repartition(3)
+    mixing.mixed_documents(table).write.parquet(scratch + "/mixed")
+    files = sorted(name for name in os.listdir(scratch + "/mixed") if name.endswith(".parquet"))
+    got = [tuple(r) for name in files for r in spark.read.parquet(f"{scratch}/mixed/{name}").collect()]
+    wanted = mixing.mix(table).groupBy("doc_id").count().collect()
+    assert sorted(got) == sorted(rows[r["doc_id"]] for r in wanted for _ in range(r["count"])) and len(got) > len(rows)
+    at = {}
+    for k, row in enumerate(got):
+        at.setdefault(row[0], []).append(k)
+    assert all(b - a > 3 for ks in at.values() for a, b in zip(ks, ks[1:]))
+    halves = [sum(row[2] == "big" for row in half) for half in (got[:len(got) // 2], got[len(got) // 2:])]
+    assert abs(halves[0] - halves[1]) <= 4  # sources keep their weights all along
+
+
 def test_token_shards_round_trip(docs, scratch):
     import tiktoken
 
