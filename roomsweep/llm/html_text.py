@@ -12,7 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Elements whose content a browser does not show.
-HIDDEN = frozenset("head title script style template noscript object iframe svg math canvas audio video datalist meta link".split())
+HIDDEN = frozenset("head title script style template noscript object iframe canvas audio video datalist meta link".split())
+#: Elements of drawings and formulas whose content a browser does not show where it stands.
+NOT_DRAWN = frozenset("defs desc metadata title symbol clippath mask marker pattern filter annotation annotation-xml mphantom".split())
+#: Elements of drawings and formulas that hold HTML again.
+ISLANDS = frozenset("foreignobject desc title annotation-xml mi mn mo ms mtext".split())
+#: Elements whose end also ends what HTML in a drawing or formula left open.
+ENDS_ISLAND = frozenset("svg math table caption thead tbody tfoot tr td th".split())
+#: Start tags that end a drawing or formula that was left open.
+ENDS_DRAWING = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+                         "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+#: Elements that stand apart from the text around them without a line of their own.
+APART = frozenset("text mtd mfrac".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their end tag.
@@ -43,15 +54,23 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Element:
-    __slots__ = ("attributes", "children", "tag")
+    """``around`` and ``inside`` say what the element stands in and holds: "svg", "text" of a drawing, "math", or "" for HTML."""
 
-    def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.children = tag, []
+    __slots__ = ("around", "attributes", "children", "inside", "tag")
+
+    def __init__(self, tag: str, attributes: str = "", around: str = ""):
+        self.tag, self.children, self.around = tag, [], around
+        if tag == "svg" or tag == "math" and not around or tag == "text" and around == "svg":
+            self.inside = tag
+        else:
+            self.inside = "" if tag in ISLANDS else around
         self.attributes = {name.lower(): html.unescape(value.strip("\"'")) for name, value in ATTRIBUTE.findall(attributes)} if attributes.strip(" /\n") else {}
 
     def shown(self) -> bool:
         a = self.attributes
-        return not (self.tag in HIDDEN or a and ("hidden" in a or INVISIBLE.search(a.get("style", ""))))
+        if (self.around or self.inside) and (a.get("display") == "none" or a.get("visibility") == "hidden"):
+            return False
+        return not (self.tag in HIDDEN or self.around and self.tag in NOT_DRAWN or a and ("hidden" in a or INVISIBLE.search(a.get("style", ""))))
 
 
 def build_tree(page: str) -> Element:
@@ -64,20 +83,26 @@ def build_tree(page: str) -> Element:
             if open_elements[k].tag in tags:
                 del open_elements[k:]
                 return
-            if open_elements[k].tag in bounds:
+            island = open_elements[k].around and not open_elements[k].inside
+            if open_elements[k].tag in bounds or island and tags.isdisjoint(ENDS_ISLAND):
                 return
 
     def add_text(value: str) -> None:
         value = html.unescape(value)
         if open_elements[-1].tag == "head" and value.strip(" \t\n\r\f"):
             open_elements.pop()
-        open_elements[-1].children.append(value)
+        if open_elements[-1].inside != "svg":  # drawings show text in their text elements only
+            open_elements[-1].children.append(value)
 
     while match := TOKEN.search(page, at):
         if match.start() > at:
             add_text(page[at:match.start()])
         at, tag = match.end(), (match[2] or "").lower()
         if not tag:
+            if open_elements[-1].inside and match[0].startswith("<![CDATA["):
+                end = page.find("]]>", match.start())
+                at = end + 3 if end >= 0 else len(page)
+                open_elements[-1].children += [page[match.start() + 9:end if end >= 0 else at]] * (open_elements[-1].inside != "svg")
             continue
         if match[1]:
             if tag == "br":
@@ -85,6 +110,15 @@ def build_tree(page: str) -> Element:
             else:
                 close({tag}, CELLS | {"table"} if tag not in CELLS | PARTS | {"tr", "table"} else {"table"} - {tag})
             continue
+        if tag in ENDS_DRAWING:
+            while open_elements[-1].inside:
+                open_elements.pop()
+        if around := open_elements[-1].inside:
+            element = Element(tag, match[3], around)
+            open_elements[-1].children.append(element)
+            if not match[3].endswith("/"):
+                open_elements.append(element)
+            continue
         if open_elements[-1].tag == "head" and tag not in IN_HEAD:
             open_elements.pop()
         if tag in ENDS_PARAGRAPH:
@@ -97,7 +131,7 @@ def build_tree(page: str) -> Element:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
             element.children.append(html.unescape(page[at:end.start() if end else len(page)]))
             at = end.end() if end else len(page)
-        elif tag not in VOID:
+        elif tag not in VOID and not (element.inside and match[3].endswith("/")):
             open_elements.append(element)
     if at < len(page):
         add_text(page[at:])
@@ -177,7 +211,16 @@ def visible_text(page: str | None) -> str:
             if not node.shown() or tag == "input":
                 continue
             todo.append((False, node))
-            todo += [(True, child) for child in reversed(node.children)]
+            children = node.children
+            if node.around and tag == "switch":  # alternatives, of which the first is shown
+                children = [child for child in children if isinstance(child, Element)][:1]
+            elif tag == "mfrac":
+                children = [part for child in children for part in (child, " ")]
+            todo += [(True, child) for child in reversed(children)]
+        if node.around:
+            if tag in APART or tag == "tspan" and "x" in node.attributes:
+                flow.text(" ", False)
+            continue
         if tag == "br" and opening:
             flow.end_line(empty=True)
         elif tag in CELLS and tables:

@@ -164,6 +164,19 @@ def test_html():
     assert html_text.visible_text(None) == html_text.visible_text("<p") .replace("<p", "") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<a><svg class="icon"/>Label</a> <math/>on', "Label on"),
+    ("<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mspace/><mn>2</mn></mrow><annotation>no</annotation></semantics></math>, so", "If x=2, so"),
+    ("<p>A <svg><title>no</title><style/>no<defs><text>no</text></defs><path d='M0'/><text>May</text><text>June</text></svg> on", "A May June on"),
+    ("<p>A<svg><switch><foreignObject><div>in<p>box</div></foreignObject><text>no</text></switch></svg></p>on", "A\nin\n\nbox\n\non"),
+    ("<table><tr><td><math><mi>x<td>y</table><svg><text display='none'>no</text></svg>", "x  y"),
+    ("<svg><path><text>Left</text><p>open", "Left\n\nopen"),
+    ("<math><mfrac><mn>1</mn><mn>2</mn></mfrac></math><svg><text><![CDATA[a > b]]></text></svg>", "1 2 a > b"),
+])
+def test_html_drawings_and_formulas(page, text):
+    assert html_text.visible_text(page) == text
+
+
 @pytest.mark.parametrize("rest", ["<p>Text <b>on</b>", "Text <b>on</b>", "<template><p>no</template>\n<div>Text on", "</head><body>Text on"])
 def test_html_head_without_end_tag(rest):
     page = "<html><head>\n<meta charset=utf-8><title>no</title><style>no</style>\n<script>no</script>"
