@@ -34,7 +34,7 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, those of small sources up to twice."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, tokens=token_shards.token_counts(queries.vocabulary_file()))
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

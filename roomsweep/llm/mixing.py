@@ -77,9 +77,13 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: s
 
     Null is a source of its own. Documents without text have no tokens and go along. Repeated rows each
     count; an empty table gives no rows. Other columns are ignored.
+
+    ``tokens`` turns the texts into their numbers of tokens. The default is an estimate, which is further off
+    in some languages than in others; ``token_shards.token_counts`` counts by a vocabulary.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), tokens(F.col(text)).alias("tokens"),
                        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("key"))
+    rows = staged(rows, "document-sizes")  # so that each text is counted once
     sizes = staged(rows.groupBy("key").agg(F.sum("tokens").alias("tokens")), "source-sizes")
     exponent = find_exponent(sizes, most_repeats if least_entropy is None else None, least_entropy)
     total, largest = sizes.agg(F.sum(F.pow(F.col("tokens").cast("double"), F.lit(exponent))), F.max("tokens")).first()

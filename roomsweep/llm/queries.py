@@ -26,7 +26,7 @@ def vocabulary_file() -> str:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often and in which order documents are read so that small sources gain weight, at most twofold."""
-    return mixing.mix(read(spark, tables_dir, "documents"))
+    return mixing.mix(read(spark, tables_dir, "documents"), tokens=token_shards.token_counts(vocabulary_file()))
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

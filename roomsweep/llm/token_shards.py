@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +47,23 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def token_counts(vocabulary: str) -> Callable[[Column], Column]:
+    """A function from a column of texts to how many tokens ``pack_sequences`` makes of each, with the one that ends it."""
+    with open(vocabulary, "rb") as f:
+        lines = f.read()
+
+    @F.pandas_udf(T.LongType())
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import tiktoken
+
+        ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines.splitlines())}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        for texts in batches:
+            yield pd.Series([len(encoding.encode_ordinary(text)) + 1 if text else 0 for text in texts], dtype="int64")
+
+    return lambda text: count(text.cast("string"))
+
+
 def pack_sequences(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
                    length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise ``docs`` and cut the stream of tokens into sequences: ``part, number, n_tokens, doc_ids, tokens``.

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomsweep.llm import (components, decontaminate, exact_dedup, html_text, jaccard_join, language_id, mixing, quality,
-                           secret_scan, suffix_dedup, token_shards)
+                           queries, secret_scan, suffix_dedup, token_shards)
 
 RNG = random.Random(5)
 VOCABULARY = [a + b for a in "ka lo mi ru té ßo".split() for b in "na RE si tu".split()]
@@ -197,6 +197,14 @@ def test_mix(docs, spark):
     assert mixing.mix(docs).count() >= len(TEXTS) and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_source_mix_counts_tokens_of_the_shards(docs, spark, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = {r["doc_id"]: r["tokens"] for r in queries.source_mix(spark, scratch).collect()}
+    held = token_shards.pack_sequences(docs, queries.vocabulary_file(), length=32).agg(F.sum("n_tokens")).first()[0]
+    assert len(got) == len(TEXTS) and sum(got.values()) == held
+    assert all((got[i] == 0) == (not text) for i, text in texts_of(docs).items())
+
+
 def test_mixed_documents_come_in_reading_order(spark, scratch):
     rows = [(i, "x" * 40, "big" if i < 80 else "small" if i < 90 else None, i * 2) for i in range(95)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, place long").repartition(3)
