@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import decontaminate, exact_dedup, html_text, jaccard_join, language_id, mixing, quality, secret_scan, suffix_dedup, token_shards
+from . import decontaminate, exact_dedup, html_text, jaccard_join, language_id, mixing, neighbours, quality, secret_scan, suffix_dedup, token_shards
 from .staging import fold_bucket, read
 
 #: Scores from here on predict label 1.
@@ -91,3 +91,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 bytes that an earlier document has."""
     left = suffix_dedup.remove_repeats(read(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
