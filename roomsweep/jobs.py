@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from .functions import timefmt
 from .operators import bookings as booking_stats
 from .operators import clean, conflicts, merge, ranking
-from .plans import plan_sites, reports, rosters
+from .plans import plan_sites, repair, reports, rosters
 from .plans.allocate import TWO_WEEK, walk_order
-from .session import scratch_path
+from .session import materialize, scratch_path
+from .sources.outputs import write_by_site
 from .sources.tables import read_tables
 
 
@@ -326,3 +327,14 @@ def plan_all_sites(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     raw = read_tables(spark, tables_dir, "sites", "shifts", "rooms", "bookings")
     return plan_sites.plan_all_sites(spark, raw, out_dir or scratch_path(spark, "plan_all_sites"),
                                      buckets_per_batch=buckets_per_batch)
+
+
+def roster_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the roster published before term after later booking changes.
+
+    The repaired roster, kept and added picks, is written by site to ``out_dir`` or to a fresh folder under the
+    checkpoint folder. The result also lists the dropped picks.
+    """
+    picks = materialize(repair.repair_published(read_tables(spark, tables_dir, "sites", "shifts", "rooms", "bookings")))
+    write_by_site(picks.where(F.col("status") != repair.DROPPED), out_dir or scratch_path(spark, "repaired-roster"), "shift_seq", "room")
+    return picks
