@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from .functions import timefmt
 from .operators import bookings as booking_stats
 from .operators import clean, conflicts, merge, ranking
-from .plans import plan_sites, repair, reports, rosters
+from .plans import csv_reports, plan_sites, repair, reports, rosters
 from .plans.allocate import TWO_WEEK, walk_order
 from .session import materialize, scratch_path
+from .sources import csv_tables
 from .sources.outputs import write_by_site
 from .sources.tables import read_tables
 
@@ -338,3 +339,14 @@ def roster_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     picks = materialize(repair.repair_published(read_tables(spark, tables_dir, "sites", "shifts", "rooms", "bookings")))
     write_by_site(picks.where(F.col("status") != repair.DROPPED), out_dir or scratch_path(spark, "repaired-roster"), "shift_seq", "room")
     return picks
+
+
+def csv_exports_to_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Put the raw tables down as CSV exports, plan from these alone and write all four reports as CSV.
+
+    ``out_dir`` then holds ``exports`` and ``reports``; it defaults to a fresh folder under the checkpoint folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "csv-reports")
+    for name, table in read_tables(spark, tables_dir, "rooms", "shifts", "bookings").items():
+        csv_tables.export_table(table, f"{out_dir}/exports/{name}")
+    return csv_reports.reports_from_csv(spark, f"{out_dir}/exports", f"{out_dir}/reports")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from . import tables
+from .csv_tables import read_csv
 
 # Header names of the campus exports, mapped to the raw columns they fill.
 BOOKING_HEADERS = {
@@ -31,9 +32,7 @@ NA_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.options(header=True, escape='"', multiLine=True, inferSchema=False,
-                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            .csv(path)
+    return (read_csv(spark, path, nullValue="")
             .withColumn("_file", F.col("_metadata.file_path"))
             .withColumn("_block", F.col("_metadata.file_block_start"))
             .withColumn("_mono", F.monotonically_increasing_id()))
