@@ -350,3 +350,9 @@ def csv_exports_to_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     for name, table in read_tables(spark, tables_dir, "rooms", "shifts", "bookings").items():
         csv_tables.export_table(table, f"{out_dir}/exports/{name}")
     return csv_reports.reports_from_csv(spark, f"{out_dir}/exports", f"{out_dir}/reports")
+
+
+def planning_settings_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare check times of 5, 10 and 15 minutes per room, each with shift buffers of 0, 5 and 10 minutes."""
+    i = Inputs(spark, tables_dir, "sites", "shifts", "rooms", "bookings")
+    return reports.settings_sweep(i.raw["sites"], i.shifts, i.rooms, i.bookings)

@@ -3,8 +3,8 @@
 Everything that grows with the data runs as ordinary DataFrame operators: cleaning, the
 conflict join, walk order and room ids. Only the sequential greedy step runs in Python:
 each planning unit (a site, or a site and week) is hash-partitioned to one task; inside the
-partition its room rows come first, then one row per distinct shift window with the ids of
-the listed rooms blocked in it, then its shifts in picking order, each naming its window.
+partition its room rows come first, then its shifts in picking order. Right before the first
+shift of each distinct time comes one row with the ids of the listed rooms blocked in it.
 ``applyInArrow`` streams that ordered group through :mod:`roomsweep.plans.greedy`.
 Bookings never reach Python, no shifts-by-rooms product is built, and a blocked set is
 shipped once per distinct shift time rather than once per shift.
@@ -97,26 +97,9 @@ class Allocation:
         return Allocation(materialize(self.records), self.unit_cols)
 
 
-def allocate(
-    shifts: DataFrame,
-    rooms: DataFrame,
-    bookings: DataFrame | None,
-    minutes: int = 10,
-    order: str = ONE_WEEK,
-    threshold: int = HIGH_PRIORITY,
-    mode: str = conflicts.ABSOLUTE,
-    unit_cols: tuple[str, ...] = ("site_id",),
-    trace: bool = False,
-    short_min: float | None = None,
-) -> Allocation:
-    """Allocate rooms to shifts per planning unit.
-
-    ``shifts``: cleaned usable shifts, carrying any extra ``unit_cols`` beyond ``site_id``.
-    ``rooms``: cleaned rooms. ``bookings``: cleaned blocking rows, or None to ignore
-    conflicts. Every unit starts from the full room list of its site. Shifts pick in
-    ``shift_seq`` order; each takes the best free rooms of the top-scoring zone while
-    ``minutes * picks + minutes <= usable_min``.
-    """
+def unit_stream(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None, order: str, mode: str,
+                unit_cols: tuple[str, ...]) -> DataFrame:
+    """The rows of every planning unit in the order in which the planner reads them, each unit in one partition."""
     spark = shifts.sparkSession
     unit_cols = tuple(unit_cols)
     ranked = walk_order(with_room_ids(rooms), order)
@@ -126,7 +109,7 @@ def allocate(
         ranked = ranked.join(shifts.select(*unit_cols).distinct(), "site_id")
     windowed = conflicts.shift_windows(shifts, mode)
     null = {"room_id": "int", "zone": "string", "priority": "int", "walk_pos": "int", "usable_min": "double",
-            "blocked": "array<int>", "day": "string", "_ws": "long", "_we": "long",
+            "blocked": "array<int>", "uses": "long", "day": "string", "_ws": "long", "_we": "long",
             "person": "string", "shift_start": "string", "shift_end": "string"}
 
     def rows(df, kind, seq, **given):
@@ -141,14 +124,39 @@ def allocate(
                       shift_start=timefmt.hh_mm(F.col("start_ts")), shift_end=timefmt.hh_mm(F.col("end_ts")))
     stream = room_rows.unionByName(shift_rows)
     if bookings is not None:
-        unit_windows = windowed.select(*unit_cols, "day", "_ws", "_we").distinct()
+        unit_windows = (windowed.groupBy(*unit_cols, "day", "_ws", "_we")
+                        .agg(F.min("shift_seq").alias("first_use"), F.count(F.lit(1)).alias("uses")))
         blocked = join_on_parsed_keys(unit_windows, conflicts.blocked_ids_by_window(shifts, bookings, ids, mode),
                                       ["site_id", "day", "_ws", "_we"])
-        stream = stream.unionByName(rows(blocked, 1, F.lit(0).cast("long"), blocked=F.col("blocked"),
+        stream = stream.unionByName(rows(blocked, 1, F.col("first_use"), blocked=F.col("blocked"), uses=F.col("uses"),
                                          day=F.col("day"), _ws=F.col("_ws"), _we=F.col("_we")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stream = stream.repartition(parts, *unit_cols).sortWithinPartitions(
-        *unit_cols, "kind", "seq", "_ws", "_we", "person", "day")
+    return stream.repartition(parts, *unit_cols).sortWithinPartitions(
+        *unit_cols, F.least("kind", F.lit(1)), "seq", "kind", "_ws", "_we", "person", "day")
+
+
+def allocate(
+    shifts: DataFrame,
+    rooms: DataFrame,
+    bookings: DataFrame | None,
+    minutes: int = 10,
+    order: str = ONE_WEEK,
+    threshold: int = HIGH_PRIORITY,
+    mode: str = conflicts.ABSOLUTE,
+    unit_cols: tuple[str, ...] = ("site_id",),
+    trace: bool = False,
+    short_min: float | None = None,
+) -> Allocation:
+    """Allocate rooms to shifts per planning unit.
+
+    ``shifts``: cleaned usable shifts, carrying any extra ``unit_cols`` beyond ``site_id``.
+    ``rooms``: cleaned rooms. ``bookings``: cleaned blocking rows, or None to ignore
+    conflicts. Every unit starts from the full room list of its site. Shifts pick in
+    ``shift_seq`` order; each takes the best free rooms of the top-scoring zone while
+    ``minutes * picks + minutes <= usable_min``.
+    """
+    unit_cols = tuple(unit_cols)
+    stream = unit_stream(shifts, rooms, bookings, order, mode, unit_cols)
     unit_schema = T.StructType([shifts.schema[c] for c in unit_cols])
     unit_fields = [(f.name, _arrow_type(f.dataType)) for f in unit_schema.fields]
     out_schema = T.StructType(list(unit_schema.fields) + [
@@ -178,3 +186,18 @@ def _unit_function(unit_fields, minutes, threshold, short_min, trace):
         yield from run(key, batches)
 
     return allocate_group
+
+
+def compare_settings(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame, settings: list[tuple[int, int]],
+                     threshold: int = HIGH_PRIORITY) -> DataFrame:
+    """Totals of the one-week plan per site under each of ``settings``, pairs of minutes per room and shift buffer.
+
+    The conflict join and the site's stream are made once for all settings. ``shifts`` are cleaned without a buffer.
+    Sites without rooms and without shifts have no rows.
+    """
+    def compare(key: Tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from greedy.compare_settings(key, batches, settings, threshold)
+
+    return (unit_stream(shifts, rooms, bookings, ONE_WEEK, conflicts.ABSOLUTE, ("site_id",)).groupBy("site_id").applyInArrow(
+        compare, "site_id long, check_minutes int, buffer_minutes int, shifts_used long, rooms_checked long, urgent_checked long, "
+                 "urgent_left long, idle_minutes double"))

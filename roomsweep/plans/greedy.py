@@ -4,9 +4,9 @@ This module runs on executors. It imports only the standard library and pyarrow,
 it is shipped by value with the task, so executors need not have the package installed.
 
 The unit's rows arrive as an ordered stream of Arrow batches: first its room rows
-(``kind = 0``), then its distinct shift windows with the rooms blocked in each
-(``kind = 1``), then its shifts (``kind = 2``) in picking order. Memory holds the room pool,
-bounded by the unit's room list, and the blocked sets, bounded by its distinct shift times;
+(``kind = 0``), then its shifts (``kind = 2``) in picking order. The rooms blocked during a shift
+time (``kind = 1``) come right before the first shift of that time and are let go after the last.
+Memory holds the room pool, bounded by the unit's room list, and the blocked sets in use;
 shifts stream through and are never collected. For every shift the state is updated
 incrementally: zone scores are
 counters kept in a lazy max-heap, and taking a name removes all of its rows from
@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 FLUSH_ROWS = 8192
 
@@ -41,7 +42,7 @@ SHIFT_FIELDS = ("person", "day", "shift_start", "shift_end")  # go along with ea
 
 
 class OrderError(RuntimeError):
-    """The unit's rows did not arrive in (kind, seq) order."""
+    """The unit's rows did not arrive with its rooms first, then by ``seq`` and ``kind``."""
 
 
 class Pool:
@@ -157,64 +158,105 @@ class _Out:
         return b
 
 
-def allocate_unit(key, batches, unit_fields, minutes, threshold, short_min, trace):
-    """Run the greedy allocation over one unit's ordered stream; yields output batches.
+def blocked_in_turn(rows, windows):
+    """The blocked set of each shift in ``rows``, made when its time first occurs and dropped after its last use.
 
-    Row kinds: 0 = a room row, 1 = a shift window with its blocked room ids, 2 = a shift.
+    ``windows`` holds the sets in use and how many shifts still need each.
     """
-    key = tuple(k.as_py() if hasattr(k, "as_py") else k for k in key)
-    out = _Out(unit_fields, key)
-    room_cols = {"seq": [], "room_id": [], "zone": [], "priority": [], "walk_pos": []}
-    windows = {}
-    pool = None
+    column = rows.column("blocked")
+    offsets, values = column.offsets.to_pylist(), column.values
+    times = zip(*(rows.column(name).to_pylist() for name in ("day", "_ws", "_we")))
+    for i, (kind, time, uses) in enumerate(zip(rows.column("kind").to_pylist(), times, rows.column("uses").to_pylist())):
+        if kind == 1:
+            windows[time] = [frozenset(values[offsets[i]:offsets[i + 1]].to_pylist()), uses]
+            continue
+        found = windows.get(time)
+        yield found[0] if found else frozenset()
+        if found:
+            found[1] -= 1
+            if not found[1]:
+                del windows[time]
+
+
+def read_unit(key, batches, rooms, windows):
+    """Collect the unit's room columns in ``rooms``, then yield its shifts batch by batch with their blocked sets."""
     last = None
-    empty = frozenset()
     for batch in batches:
         kinds = batch.column("kind").to_pylist()
-        seqs = batch.column("seq").to_pylist()
-        for k, s in zip(kinds, seqs):
-            if last is not None and (k, s) < last:
-                raise OrderError(f"unit {key}: row ({k}, {s}) after {last}")
-            last = (k, s)
+        for k, s in zip(kinds, batch.column("seq").to_pylist()):
+            now = (min(k, 1), s, k)
+            if last is not None and now < last:
+                raise OrderError(f"unit {key}: row {now} after {last}")
+            last = now
         n_rooms = kinds.count(0)
-        n_windows = kinds.count(1)
-        if n_rooms:
-            for name in ("room_id", "zone", "priority", "walk_pos"):
-                room_cols[name].extend(batch.column(name).slice(0, n_rooms).to_pylist())
-            room_cols["seq"].extend(seqs[:n_rooms])
-        if n_windows:
-            part = batch.slice(n_rooms, n_windows)
-            col = part.column("blocked")
-            offsets, values = col.offsets.to_pylist(), col.values.to_pylist()
-            for i, w in enumerate(zip(part.column("day").to_pylist(), part.column("_ws").to_pylist(),
-                                      part.column("_we").to_pylist())):
-                windows[w] = frozenset(values[offsets[i]:offsets[i + 1]])
-        first_shift = n_rooms + n_windows
-        if first_shift == len(kinds):
-            continue
+        for name in ("seq", "room_id", "zone", "priority", "walk_pos"):
+            rooms.setdefault(name, []).extend(batch.column(name).slice(0, n_rooms).to_pylist())
+        rest = batch.slice(n_rooms)
+        if rest.num_rows:
+            yield rest.filter(pc.equal(rest.column("kind"), 2)), blocked_in_turn(rest, windows)
+
+
+def pool_of(rooms, threshold):
+    """A fresh pool of the collected rooms."""
+    return Pool(*(rooms.get(name, []) for name in ("seq", "room_id", "zone", "priority", "walk_pos")), threshold)
+
+
+def allocate_unit(key, batches, unit_fields, minutes, threshold, short_min, trace):
+    """Run the greedy allocation over one unit's ordered stream; yields output batches."""
+    key = tuple(k.as_py() if hasattr(k, "as_py") else k for k in key)
+    out = _Out(unit_fields, key)
+    rooms, windows, pool = {}, {}, None
+    for shifts, blocked in read_unit(key, batches, rooms, windows):
         if pool is None:
-            pool = Pool(room_cols["seq"], room_cols["room_id"], room_cols["zone"], room_cols["priority"],
-                        room_cols["walk_pos"], threshold)
-            room_cols = None
-        shifts = batch.slice(first_shift)
+            pool = pool_of(rooms, threshold)
         if pool.total == 0:
             # Nothing is left to take: every remaining shift of the unit ends the same way.
+            windows.clear()
             if out.n:
                 yield out.batch()
             yield _exhausted(unit_fields, key, shifts.column("seq"))
             continue
-        usable = shifts.column("usable_min").to_pylist()
-        keys = zip(shifts.column("day").to_pylist(), shifts.column("_ws").to_pylist(),
-                   shifts.column("_we").to_pylist())
         lines = zip(*(shifts.column(name).to_pylist() for name in SHIFT_FIELDS))
-        for seq, u, w, line in zip(seqs[first_shift:], usable, keys, lines):
-            _one_shift(pool, out, seq, u, windows.get(w, empty), minutes, short_min, trace, line)
+        for seq, u, b, line in zip(shifts.column("seq").to_pylist(), shifts.column("usable_min").to_pylist(), blocked, lines):
+            _one_shift(pool, out, seq, u, b, minutes, short_min, trace, line)
             if out.n >= FLUSH_ROWS:
                 yield out.batch()
+        for _ in blocked:  # rows after the last shift of the batch
+            pass
     if out.n:
         yield out.batch()
 
 
+def compare_settings(key, batches, settings, threshold):
+    """Plan one site under several ``(minutes per room, buffer)`` at once; yields one row of totals for each.
+
+    The site's rows are read once. Each setting has its own pool.
+    """
+    rooms, totals, pools = {}, [[0, 0, 0, 0.0] for _ in settings], None
+    for shifts, blocked in read_unit(key, batches, rooms, {}):
+        pools = pools or [pool_of(rooms, threshold) for _ in settings]
+        for usable, now_blocked in zip(shifts.column("usable_min").to_pylist(), blocked):
+            for (minutes, buffer), pool, total in zip(settings, pools, totals):
+                left = usable - buffer
+                if left <= 0:
+                    continue
+                zone = pool.best_zone()
+                picks = [] if zone is None else pool.walk(zone, now_blocked, left, minutes)[0]
+                total[0] += bool(picks)
+                total[1] += len(picks)
+                total[2] += sum(pool.prio[r] <= threshold for r in picks)
+                total[3] += left - minutes * len(picks)
+        for _ in blocked:
+            pass
+    rows = []
+    for (minutes, buffer), pool, (used, checked, urgent, idle) in zip(settings, pools or [pool_of(rooms, threshold)] * len(settings), totals):
+        missed = sum(name not in pool.taken and any(pool.prio[r] <= threshold for r in found) for name, found in pool.rows_of_name.items())
+        rows.append((key[0].as_py(), minutes, buffer, used, checked, urgent, missed, idle))
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+    names = ["site_id", "check_minutes", "buffer_minutes", "shifts_used", "rooms_checked", "urgent_checked", "urgent_left", "idle_minutes"]
+    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
 def _exhausted(unit_fields, key, seqs):
     """Outcome rows, built column-wise, for shifts that find the pool empty."""
     n = len(seqs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .allocate import HIGH_PRIORITY
+from .allocate import HIGH_PRIORITY, compare_settings
 
 
 def coverage_by_zone(rooms: DataFrame, roster: DataFrame, unchecked: DataFrame,
@@ -84,3 +84,18 @@ def plan_difference(with_bookings: DataFrame, without_bookings: DataFrame) -> Da
     only_a = a.join(b, ["site_id", "shift_seq", "room"], "left_anti").withColumn("side", F.lit("with_bookings"))
     only_b = b.join(a, ["site_id", "shift_seq", "room"], "left_anti").withColumn("side", F.lit("without_bookings"))
     return only_a.unionByName(only_b)
+
+
+def settings_sweep(sites: DataFrame, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame,
+                   check_minutes=(5, 10, 15), buffers=(0, 5, 10)) -> DataFrame:
+    """How much of each site gets checked under every pair of minutes per room and shift buffer.
+
+    A buffer is taken once from each shift's usable minutes; it does not narrow the time in which bookings block rooms.
+    Every site has a row for each pair, with zeros where it has no shifts or rooms to count.
+    """
+    settings = [(m, b) for m in check_minutes for b in buffers]
+    pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("check_minutes"), F.lit(b).alias("buffer_minutes")) for m, b in settings]))
+    key = ["site_id", "check_minutes", "buffer_minutes"]
+    totals = compare_settings(shifts, rooms, bookings, settings)
+    every = sites.select("site_id", pairs.alias("_s")).select("site_id", "_s.*")
+    return every.join(totals, key, "left").select(*key, *[F.coalesce(c, F.lit(0)).alias(c) for c in totals.columns if c not in key])
