@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from .functions import timefmt
 from .operators import bookings as booking_stats
-from .operators import clean, conflicts, merge, ranking
-from .plans import csv_reports, plan_sites, repair, reports, rosters
+from .operators import clean, conflicts, history, merge, places, ranking
+from .plans import csv_reports, plan_sites, repair, reports, rosters, routes
 from .plans.allocate import TWO_WEEK, walk_order
 from .session import materialize, scratch_path
 from .sources import csv_tables
@@ -356,3 +356,23 @@ def planning_settings_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare check times of 5, 10 and 15 minutes per room, each with shift buffers of 0, 5 and 10 minutes."""
     i = Inputs(spark, tables_dir, "sites", "shifts", "rooms", "bookings")
     return reports.settings_sweep(i.raw["sites"], i.shifts, i.rooms, i.bookings)
+
+
+# ---------------------------------------------------------------- places and past rosters
+
+def proximity_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of buildings within a short walk of each other, and the rooms to check in each."""
+    i = Inputs(spark, tables_dir, "rooms", "buildings")
+    return places.rooms_by_cluster(i.rooms, i.raw["buildings"])
+
+
+def shift_route_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-week roster with each shift's rooms in walking order."""
+    i = Inputs(spark, tables_dir, "shifts", "rooms", "bookings", "buildings")
+    return routes.route_sheets(rosters.one_week_roster(i.shifts, i.rooms, i.bookings), places.building_places(i.raw["buildings"]))
+
+
+def room_check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each listed room was last checked, the most overdue first."""
+    i = Inputs(spark, tables_dir, "rooms", "past_rosters")
+    return history.room_check_history(i.rooms, i.raw["past_rosters"])

@@ -52,7 +52,27 @@ SITES = T.StructType([
     T.StructField("term_end", T.DateType()),
 ])
 
-SCHEMAS = {"rooms": ROOMS, "bookings": BOOKINGS, "shifts": SHIFTS, "sites": SITES}
+BUILDINGS = T.StructType([
+    T.StructField("building_seq", T.LongType()),
+    T.StructField("site_id", T.LongType()),
+    T.StructField("building", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
+PAST_ROSTERS = T.StructType([
+    T.StructField("roster_seq", T.LongType()),
+    T.StructField("site_id", T.LongType()),
+    T.StructField("week_start", T.DateType()),
+    T.StructField("student", T.StringType()),
+    T.StructField("day", T.StringType()),
+    T.StructField("shift_start", T.StringType()),
+    T.StructField("shift_end", T.StringType()),
+    T.StructField("room", T.StringType()),
+])
+
+SCHEMAS = {"rooms": ROOMS, "bookings": BOOKINGS, "shifts": SHIFTS, "sites": SITES, "buildings": BUILDINGS,
+           "past_rosters": PAST_ROSTERS}
 
 # Columns each cleaning step needs; optional columns (event_name, room_type, ...) may be absent.
 REQUIRED = {
@@ -61,6 +81,8 @@ REQUIRED = {
                  "end_time", "locations", "exported_at"],
     "shifts": ["shift_seq", "site_id", "person", "day_code", "shift_start", "shift_end"],
     "sites": ["site_id"],
+    "buildings": ["building_seq", "site_id", "building", "latitude", "longitude"],
+    "past_rosters": ["site_id", "week_start", "day", "room"],
 }
 
 

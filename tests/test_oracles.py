@@ -12,7 +12,7 @@ from roomsweep import jobs
 HERE = os.path.dirname(os.path.abspath(__file__))
 SQL_FILES = sorted(glob.glob(os.path.join(HERE, "..", "roomsweep", "operators", "*.sql"))
                    + glob.glob(os.path.join(HERE, "..", "roomsweep", "plans", "*.sql")))
-TABLES = ["rooms", "shifts", "bookings", "sites"]
+TABLES = ["rooms", "shifts", "bookings", "sites", "past_rosters"]
 
 
 def _norm(v):
