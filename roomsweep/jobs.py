@@ -1,9 +1,9 @@
 """Ready-made jobs: each reads the raw tables of one folder and returns one result.
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds ``rooms.parquet``,
-``shifts.parquet``, ``bookings.parquet`` and ``sites.parquet``. Inputs are validated before
-any planning starts. Jobs that write durable outputs put them under the session's shared
-checkpoint folder (``spark.checkpoint.dir``).
+``shifts.parquet``, ``bookings.parquet`` and the other raw tables. Inputs are validated before
+any planning starts. Rosters, lists of unchecked rooms and quarantined lines are also written, by site, to a folder of their name in ``out_dir``.
+Without it they go to a fresh folder under the session's shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .functions import timefmt
 from .operators import bookings as booking_stats
 from .operators import clean, conflicts, history, merge, places, ranking
-from .plans import csv_reports, plan_sites, repair, reports, rosters, routes
+from .plans import csv_reports, matching, plan_sites, repair, reports, rosters, routes
 from .plans.allocate import TWO_WEEK, walk_order
 from .session import materialize, scratch_path
 from .sources import csv_tables
@@ -45,6 +45,11 @@ def _plan(spark, d):
     return Inputs(spark, d, "shifts", "rooms", "bookings")
 
 
+def _published(df: DataFrame, out_dir: str | None, name: str, *order: str) -> DataFrame:
+    """Write ``df`` to the folder ``name`` in ``out_dir``, in place of its earlier version, and return what was written."""
+    return write_by_site(df, f"{out_dir}/{name}" if out_dir else scratch_path(df.sparkSession, name), *order)
+
+
 # ---------------------------------------------------------------- cleaning
 
 def clean_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,12 +64,14 @@ def clean_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir, "bookings").bookings
 
 
-def booking_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.booking_quarantine(Inputs(spark, tables_dir, "bookings").raw["bookings"])
+def booking_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    found = clean.booking_quarantine(Inputs(spark, tables_dir, "bookings").raw["bookings"])
+    return _published(found, out_dir, "booking_quarantine", "booking_ref", "exported_at", "reason")
 
 
-def shift_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.shift_quarantine(Inputs(spark, tables_dir, "shifts").raw["shifts"])
+def shift_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    found = clean.shift_quarantine(Inputs(spark, tables_dir, "shifts").raw["shifts"])
+    return _published(found, out_dir, "shift_quarantine", "shift_seq")
 
 
 def room_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,24 +201,27 @@ def first_shift_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rosters
 
-def one_week_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+def one_week_roster(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     i = _plan(spark, tables_dir)
-    return rosters.one_week_roster(i.shifts, i.rooms, i.bookings)
+    return _published(rosters.one_week_roster(i.shifts, i.rooms, i.bookings), out_dir, "one_week_roster", "shift_seq", "pick_seq")
 
 
-def two_week_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+def two_week_roster(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     i = _plan(spark, tables_dir)
-    return rosters.two_week_roster(i.shifts, i.rooms, i.bookings)
+    return _published(rosters.two_week_roster(i.shifts, i.rooms, i.bookings), out_dir, "two_week_roster",
+                      "person", "day_label", "priority", "building", "room")
 
 
-def unchecked_after_one_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _plan(spark, tables_dir)
-    return rosters.unchecked_rooms(i.rooms, rosters.one_week_allocation(i.shifts, i.rooms, i.bookings).picks)
+def _unchecked(i: Inputs, allocation) -> DataFrame:
+    return rosters.unchecked_rooms(i.rooms, allocation(i.shifts, i.rooms, i.bookings).picks)
 
 
-def unchecked_after_two_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _plan(spark, tables_dir)
-    return rosters.unchecked_rooms(i.rooms, rosters.two_week_allocation(i.shifts, i.rooms, i.bookings).picks)
+def unchecked_after_one_week(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _published(_unchecked(_plan(spark, tables_dir), rosters.one_week_allocation), out_dir, "unchecked_after_one_week", "rank")
+
+
+def unchecked_after_two_week(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _published(_unchecked(_plan(spark, tables_dir), rosters.two_week_allocation), out_dir, "unchecked_after_two_week", "rank")
 
 
 def unassigned_room_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +238,8 @@ def remaining_room_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def two_week_split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.two_week_split_balance(two_week_roster(spark, tables_dir))
+    i = _plan(spark, tables_dir)
+    return reports.two_week_split_balance(rosters.two_week_roster(i.shifts, i.rooms, i.bookings))
 
 
 def zone_scores_by_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,8 +280,8 @@ def daily_plan_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_priority_unchecked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.high_priority_unchecked(unchecked_after_one_week(spark, tables_dir),
-                                           unchecked_after_two_week(spark, tables_dir))
+    i = _plan(spark, tables_dir)
+    return reports.high_priority_unchecked(_unchecked(i, rosters.one_week_allocation), _unchecked(i, rosters.two_week_allocation))
 
 
 def hot_site_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,14 +341,19 @@ def plan_all_sites(spark: SparkSession, tables_dir: str, out_dir: str | None = N
                                      buckets_per_batch=buckets_per_batch)
 
 
+def optimal_coverage_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign urgent rooms to shifts such that as many as possible are checked."""
+    i = _plan(spark, tables_dir)
+    return matching.optimal_coverage(i.shifts, i.rooms, i.bookings)
+
+
 def roster_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair the roster published before term after later booking changes.
 
-    The repaired roster, kept and added picks, is written by site to ``out_dir`` or to a fresh folder under the
-    checkpoint folder. The result also lists the dropped picks.
+    The repaired roster, kept and added picks, is written by site. The result also lists the dropped picks.
     """
     picks = materialize(repair.repair_published(read_tables(spark, tables_dir, "sites", "shifts", "rooms", "bookings")))
-    write_by_site(picks.where(F.col("status") != repair.DROPPED), out_dir or scratch_path(spark, "repaired-roster"), "shift_seq", "room")
+    _published(picks.where(F.col("status") != repair.DROPPED), out_dir, "repaired_roster", "shift_seq", "room")
     return picks
 
 

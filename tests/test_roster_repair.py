@@ -53,9 +53,9 @@ def test_repair_matches_the_rule(spark, data_root, scratch, size):
     assert sorted(map(tuple, got.select(*repair.REPAIR_COLUMNS).collect()), key=repr) == sorted(wanted, key=repr)
     assert {w[3] for w in wanted} == {"kept", "dropped", "added"}
 
-    written = spark.read.parquet(scratch)
+    written = spark.read.parquet(f"{scratch}/repaired_roster")
     assert sorted(written.select(*got.columns).collect(), key=repr) == sorted(got.where("status != 'dropped'").collect(), key=repr)
-    assert {d.split("=")[0] for d in os.listdir(scratch) if not d.startswith((".", "_"))} == {"site_id"}
+    assert {d.split("=")[0] for d in os.listdir(f"{scratch}/repaired_roster") if not d.startswith((".", "_"))} == {"site_id"}
 
 
 def test_nothing_changes_without_later_bookings(spark, data_root):
