@@ -47,12 +47,22 @@ ENDS_PARAGRAPH = frozenset(BLOCKS) - {"html", "body", "caption", "option", "lege
 #: Cells of more characters do not widen their column.
 WIDEST = 80
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^>"'])*+)>""", re.DOTALL)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+NO_BOX = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+#: References to a character by number, with needless zeros and the digits that count.
+NUMBERED = re.compile(r"&#([xX]?)0*([0-9a-fA-F]+)")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def unescaped(value: str) -> str:
+    """``value`` with its character references resolved; numbers beyond all characters give the replacement character."""
+    if "&#" in value:
+        value = NUMBERED.sub(lambda m: f"&#{m[1]}{m[2]}" if len(m[2]) < 9 else "\ufffd", value)
+    return html.unescape(value)
+
+
 class Element:
     """``around`` and ``inside`` say what the element stands in and holds: "svg", "text" of a drawing, "math", or "" for HTML."""
 
@@ -64,31 +74,62 @@ class Element:
             self.inside = tag
         else:
             self.inside = "" if tag in ISLANDS else around
-        self.attributes = {name.lower(): html.unescape(value.strip("\"'")) for name, value in ATTRIBUTE.findall(attributes)} if attributes.strip(" /\n") else {}
+        self.attributes = {name.lower(): unescaped(value.strip("\"'")) for name, value in ATTRIBUTE.findall(attributes)} if attributes.strip(" /\n") else {}
 
     def shown(self) -> bool:
         a = self.attributes
-        if (self.around or self.inside) and (a.get("display") == "none" or a.get("visibility") == "hidden"):
+        if (self.around or self.inside) and a.get("display") == "none" or self.tag == "dialog" and "open" not in a:
             return False
-        return not (self.tag in HIDDEN or self.around and self.tag in NOT_DRAWN or a and ("hidden" in a or INVISIBLE.search(a.get("style", ""))))
+        return not (self.tag in HIDDEN or self.around and self.tag in NOT_DRAWN or a and ("hidden" in a or NO_BOX.search(a.get("style", ""))))
+
+    def visible(self, inherited: bool) -> bool:
+        """Whether text directly in the element can be seen; elements inside a hidden one can be visible again."""
+        if not self.attributes:
+            return inherited
+        said = VISIBILITY.search(self.attributes.get("style", ""))
+        said = said[1] if said else self.attributes.get("visibility") if self.around or self.inside else None
+        return inherited if said is None else said.lower() == "visible"
+
+
+class OpenElements(list):
+    """The elements that are open, outermost first, and where those of each tag stand."""
+
+    def __init__(self, root: Element):
+        super().__init__([root])
+        self.places: dict[str, list[int]] = {}
+
+    @staticmethod
+    def names(element: Element) -> tuple[str, ...]:
+        return (element.tag, "an island") if element.around and not element.inside else (element.tag,)
+
+    def append(self, element: Element) -> None:
+        for name in self.names(element):
+            self.places.setdefault(name, []).append(len(self))
+        super().append(element)
+
+    def pop(self) -> None:
+        for name in self.names(super().pop()):
+            self.places[name].pop()
+
+    def innermost(self, tags) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
 
 
 def build_tree(page: str) -> Element:
     """The elements of ``page``, with the end tags put in that HTML lets authors leave out."""
     root = Element("")
-    open_elements, at = [root], 0
+    open_elements, at = OpenElements(root), 0
 
     def close(tags, bounds) -> None:
-        for k in range(len(open_elements) - 1, 0, -1):
-            if open_elements[k].tag in tags:
-                del open_elements[k:]
-                return
-            island = open_elements[k].around and not open_elements[k].inside
-            if open_elements[k].tag in bounds or island and tags.isdisjoint(ENDS_ISLAND):
-                return
+        """End the innermost element of ``tags``, unless one of ``bounds`` or HTML in a drawing is open within it."""
+        found = open_elements.innermost(tags)
+        if found and found >= open_elements.innermost(bounds) and (
+                not tags.isdisjoint(ENDS_ISLAND) or found >= open_elements.innermost(["an island"])):
+            while len(open_elements) > found:
+                open_elements.pop()
 
     def add_text(value: str) -> None:
-        value = html.unescape(value)
+        value = unescaped(value)
         if open_elements[-1].tag == "head" and value.strip(" \t\n\r\f"):
             open_elements.pop()
         if open_elements[-1].inside != "svg":  # drawings show text in their text elements only
@@ -129,7 +170,7 @@ def build_tree(page: str) -> Element:
         open_elements[-1].children.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
-            element.children.append(html.unescape(page[at:end.start() if end else len(page)]))
+            element.children.append(unescaped(page[at:end.start() if end else len(page)]))
             at = end.end() if end else len(page)
         elif tag not in VOID and not (element.inside and match[3].endswith("/")):
             open_elements.append(element)
@@ -199,30 +240,35 @@ def visible_text(page: str | None) -> str:
     Null and empty pages give an empty text.
     """
     flows, tables, lists, preformatted = [Flow()], [], [], 0
-    todo: list[tuple[bool, Element | str]] = [(True, build_tree(page or ""))]
+    can_return = "visible" in (page or "").lower()  # else nothing within a hidden element is seen
+    todo: list[tuple[bool, Element | str, bool]] = [(True, build_tree(page or ""), True)]
     while todo:
-        opening, node = todo.pop()
+        opening, node, seen = todo.pop()
         flow = flows[-1]
         if isinstance(node, str):
-            flow.text(node, preformatted > 0)
+            if seen:
+                flow.text(node, preformatted > 0)
             continue
         tag = node.tag
         if opening:
-            if not node.shown() or tag == "input":
+            seen = node.visible(seen)
+            if not node.shown() or tag == "input" or not seen and not can_return:
                 continue
-            todo.append((False, node))
+            todo.append((False, node, seen))
             children = node.children
+            if tag == "details" and "open" not in node.attributes:
+                children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
             if node.around and tag == "switch":  # alternatives, of which the first is shown
                 children = [child for child in children if isinstance(child, Element)][:1]
             elif tag == "mfrac":
                 children = [part for child in children for part in (child, " ")]
-            todo += [(True, child) for child in reversed(children)]
+            todo += [(True, child, seen) for child in reversed(children)]
         if node.around:
             if tag in APART or tag == "tspan" and "x" in node.attributes:
                 flow.text(" ", False)
             continue
         if tag == "br" and opening:
-            flow.end_line(empty=True)
+            flow.end_line(empty=seen)
         elif tag in CELLS and tables:
             if opening:
                 flows.append(Flow())
@@ -247,7 +293,7 @@ def visible_text(page: str | None) -> str:
             elif tag in LISTS:
                 if opening:
                     start = node.attributes.get("start", "1")
-                    lists.append(int(start) if tag == "ol" and start.isascii() and start.isdigit() else 1 if tag == "ol" else None)
+                    lists.append(int(start) if tag == "ol" and start.isascii() and start.isdigit() and len(start) < 10 else 1 if tag == "ol" else None)
                     flow.indent += 2 + (tag == "ol")
                 else:
                     lists.pop()

@@ -123,6 +123,8 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, doc_id: str = "d
                  length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES, key: int = 0) -> DataFrame:
     """Write the tokens of ``docs`` to ``folder`` in training order and return where each sequence is.
 
+    All shards are written before this returns, however much of the result is read.
+
     One row for each sequence: ``slot, shard, offset, n_tokens, doc_ids, path``. Shard s is the file
     ``shard-<s>.bin`` with the slots from s * per_shard on, each of ``length`` little-endian two-byte
     tokens; so a reader finds any slot by its number alone, reads on in order, and resumes where it stopped.
@@ -188,7 +190,7 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, doc_id: str = "d
         yield from finish()
 
     shards = max(1, -(-n // per_shard))
-    return placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot").mapInArrow(write, schema)
+    return staged(placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot").mapInArrow(write, schema), "token-shard-index")
 
 
 def read_slots(folder: str, first: int, count: int, length: int = SEQUENCE_TOKENS,
