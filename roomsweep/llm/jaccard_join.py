@@ -25,6 +25,8 @@ FRAGMENTS = 8
 SKETCH = 8
 #: Orders of documents, one of which each shingle uses to name its hub. Few, so that near copies meet at the same hubs.
 ORDERS = 4
+#: The same once groups are known. More, so that each document outside a group is held against many of its members.
+LATER_ORDERS = 64
 #: Ids of up to this many candidates (8 bytes each) are broadcast to find their texts; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -212,8 +214,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Texts with equal sets are joined first, and one stands for them. Candidates share one of their rarest
     shingles, and no pair that could link is left out, but pairs within a group that is known to belong
-    together are not listed: first each document is held against one hub for each rare shingle, then only
-    documents still in different groups against each other. The overlap of a pair is counted in each
+    together are not listed: first each document is held against one hub for each rare shingle, then against newly
+    drawn ones as long as that finds many links, and only then documents still in different groups against each other. The overlap of a pair is counted in each
     fragment of the global order of shingles and summed.
 
     Null counts as empty. Ids must be unique and not null; an empty table gives no rows. Other columns
@@ -235,16 +237,29 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     stars = shared.where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     likely = stars.join(look("a"), "a").join(look("b"), "b").where(_may_link("look_a", "look_b", least)).select("a", "b")
     first_links = staged(_linked(likely, docs, counts, size, profiles, least), "links-to-hubs")
-    groups = connected_components(first_links)
-
-    # Of a shingle that two documents share, the first round has already judged the only pair.
-    placed = (shared.where("held > 2").select("doc_id", "shingle").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    # Of each shingle, the members outside its most common group are held against all the others.
-    held = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = (held.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups"))
-            .where("groups > 1").select("shingle", "main"))
-    apart = staged(placed.join(main, "shingle").join(looks, "doc_id"), "shingles-of-many-groups")
+    links, turn = first_links, 0
+    while True:
+        turn += 1
+        groups = connected_components(links)
+        # Of a shingle that two documents share, the first round has already judged the only pair.
+        placed = (shared.where("held > 2").select("doc_id", "shingle").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                  .withColumn("component", F.coalesce("component", "doc_id")))
+        # Of each shingle, the members outside its most common group are held against all the others.
+        held = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+        main = (held.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups"))
+                .where("groups > 1").select("shingle", "main"))
+        apart = staged(placed.join(main, "shingle").join(looks, "doc_id"), "shingles-of-many-groups")
+        # But first against one member of that group, another for other shingles and in each turn.
+        drawn = F.xxhash64(F.pmod("shingle", F.lit(LATER_ORDERS)), F.lit(turn), "doc_id")
+        hubs = (apart.where("component = main").groupBy("shingle")
+                .agg(F.min_by(F.struct("doc_id", "component", "n", "sketch"), F.struct(drawn, "doc_id")).alias("y")))
+        stars = (apart.alias("x").join(hubs, "shingle").where((F.col("x.component") != F.col("y.component")) & _may_link("x", "y", least))
+                 .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+        found = staged(_linked(stars, docs, counts, size, profiles, least), "links-to-new-hubs")
+        if 100 * found.count() <= links.count():  # another turn would cost more than it saves
+            break
+        links = staged(links.unionByName(found), "links-so-far")
+
     left, right = apart.where("component != main").alias("x"), apart.alias("y")
     across = (left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                         & _may_link("x", "y", least))
