@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import session
 from .functions import timefmt
 from .operators import bookings as booking_stats
 from .operators import clean, conflicts, history, merge, places, ranking
 from .plans import csv_reports, matching, plan_sites, repair, reports, rosters, routes
 from .plans.allocate import TWO_WEEK, walk_order
-from .session import materialize, scratch_path
-from .sources import csv_tables
-from .sources.outputs import write_by_site
+from .session import scratch_path
+from .sources import csv_tables, outputs
 from .sources.tables import read_tables
 
 
@@ -47,7 +47,7 @@ def _plan(spark, d):
 
 def _published(df: DataFrame, out_dir: str | None, name: str, *order: str) -> DataFrame:
     """Write ``df`` to the folder ``name`` in ``out_dir``, in place of its earlier version, and return what was written."""
-    return write_by_site(df, f"{out_dir}/{name}" if out_dir else scratch_path(df.sparkSession, name), *order)
+    return outputs.write_by_site(df, f"{out_dir}/{name}" if out_dir else scratch_path(df.sparkSession, name), *order)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -352,7 +352,7 @@ def roster_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
     The repaired roster, kept and added picks, is written by site. The result also lists the dropped picks.
     """
-    picks = materialize(repair.repair_published(read_tables(spark, tables_dir, "sites", "shifts", "rooms", "bookings")))
+    picks = session.materialize(repair.repair_published(read_tables(spark, tables_dir, "sites", "shifts", "rooms", "bookings")))
     _published(picks.where(F.col("status") != repair.DROPPED), out_dir, "repaired_roster", "shift_seq", "room")
     return picks
 

@@ -13,7 +13,8 @@ NAMES = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getatt
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_plan_has_no_unpartitioned_step(spark, data_root, name):
+def test_plan_has_no_unpartitioned_step(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(jobs.outputs, "write_by_site", lambda df, *_: df)  # look at the plan of what would be written
     df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
