@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .staging import staged
+from .staging import same_splits, staged
 
 #: How the text is split before byte pairs are merged, as the vocabulary was made.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -120,7 +120,8 @@ def pack_sequences(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", tex
 
 
 def write_shards(docs: DataFrame, vocabulary: str, folder: str, doc_id: str = "doc_id", text: str = "text",
-                 length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES, key: int = 0) -> DataFrame:
+                 length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES, key: int = 0,
+                 keep_tokens: bool = True) -> DataFrame:
     """Write the tokens of ``docs`` to ``folder`` in training order and return where each sequence is.
 
     All shards are written before this returns, however much of the result is read.
@@ -133,13 +134,25 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, doc_id: str = "d
     to tasks, which write every file under a name of their own first: a task that is run again replaces
     its files by the same bytes. Every executor must reach ``folder``, a path or URI.
 
+    The sequences must be counted before any has a slot. By default their tokens are kept on disk in between.
+    Without ``keep_tokens`` they are made twice, which takes about twice the time and a third less disk;
+    ``docs`` must then be read from files as they are, so that its rows come in the same order both times.
+
     Null and empty texts give no tokens; a table without text gives no sequences and no files. Repeated
     rows are each written. Other columns are ignored.
     """
-    sequences = staged(pack_sequences(docs, vocabulary, doc_id, text, length), "token-sequences")
-    parts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    with same_splits(docs.sparkSession):
+        sequences = pack_sequences(docs, vocabulary, doc_id, text, length)
+        if keep_tokens:
+            sequences = staged(sequences, "token-sequences")
+        parts = staged(sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n")), "sequence-counts")
+        return _write_sequences(sequences, parts, folder, length, per_shard, key)
+
+
+def _write_sequences(sequences: DataFrame, parts: DataFrame, folder: str, length: int, per_shard: int, key: int) -> DataFrame:
+    """Write ``sequences``, of which each part has ``n`` by ``parts``, and return their index."""
     first = (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("first")
-    n = sequences.count()
+    n = parts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
     @F.pandas_udf(T.LongType())
     def slot_of(index):
@@ -161,7 +174,7 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, doc_id: str = "d
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
         unpress, own = zstandard.ZstdDecompressor(), f"{TaskContext.get().taskAttemptId()}.part"
-        shard, out, written = None, None, []
+        shard, out, written, held = None, None, [], 0
 
         def finish() -> Iterator[pa.RecordBatch]:
             if out is not None:
@@ -178,14 +191,17 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, doc_id: str = "d
             for start, stop in zip(starts, [*starts[1:], len(shards)], strict=True):
                 if shards[start] != shard:
                     yield from finish()
-                    shard, written = int(shards[start]), []
+                    shard, written, held = int(shards[start]), [], 0
                     out = store.open_output_stream(f"{base}/{name(shard)}.{own}")
                 rows = batch.slice(start, stop - start)
                 for tokens in rows.column(4):
                     out.write(unpress.decompress(tokens.as_py()))
-                offsets = (rows.column(0).to_numpy() - shard * per_shard) * length * 2
+                places = rows.column(0).to_numpy() - shard * per_shard
+                if not np.array_equal(places, np.arange(held, held + len(rows))):
+                    raise ValueError("the documents have changed since their sequences were counted")
+                held += len(rows)
                 written.append(pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(offsets), rows.column(2), rows.column(3),
+                    [rows.column(0), rows.column(1), pa.array(places * length * 2), rows.column(2), rows.column(3),
                      pa.array([f"{folder.rstrip('/')}/{name(shard)}"] * len(rows), pa.string())], names=schema.names))
         yield from finish()
 

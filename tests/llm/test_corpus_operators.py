@@ -221,11 +221,12 @@ def test_mixed_documents_come_in_reading_order(spark, scratch):
     assert abs(halves[0] - halves[1]) <= 4  # sources keep their weights all along
 
 
-def test_token_shards_round_trip(docs, scratch):
+@pytest.mark.parametrize("keep_tokens", [True, False])
+def test_token_shards_round_trip(docs, scratch, keep_tokens):
     import tiktoken
 
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    index = token_shards.write_shards(docs, vocabulary, scratch, length=32, per_shard=7, key=9).collect()
+    index = token_shards.write_shards(docs, vocabulary, scratch, length=32, per_shard=7, key=9, keep_tokens=keep_tokens).collect()
     n = len(index)
     assert sorted(r["slot"] for r in index) == list(range(n))
     read = list(token_shards.read_slots(scratch, 0, n + 5, length=32, per_shard=7))
