@@ -39,7 +39,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Shards of token sequences in training order; returns where each sequence is."""
-    return token_shards.write_shards(docs, queries.vocabulary_file(), scratch_path(spark, "token-shards"))
+    return token_shards.write_shards(docs, queries.vocabulary_file(), scratch_path(spark, "token-shards"), keep_tokens=False)
 
 
 STAGES = [
