@@ -12,11 +12,15 @@ from pyspark.sql import types as T
 
 #: Bytes in a passage.
 PASSAGE = 600
+#: Bytes that are encoded at once, a whole number of passages, so that memory does not grow with the text.
+PIECE = 500 * PASSAGE
 #: Buckets in which the byte triples of a passage are counted, to measure how repetitive it is.
 TRIPLES = 1024
 WIDTH = 257
 #: Labelled documents that the model is fitted on; of more, those with the smallest hash of their id.
 TRAIN_DOCS = 4000
+#: Longest text, in bytes, that the model is fitted on; it bounds what is collected. Longer ones are only scored.
+TRAIN_BYTES = 100_000
 SEED = 11
 
 
@@ -28,13 +32,19 @@ def encode(text: str | None) -> np.ndarray:
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     if not len(data):
         return np.zeros((1, WIDTH), np.float32)
-    n = -(-len(data) // PASSAGE)
-    passage = np.arange(len(data)) // PASSAGE
+    # A triple can end in the next passage, so each piece sees two bytes of the next.
+    return np.concatenate([_encode_piece(data[at:at + PIECE + 2], min(PIECE, len(data) - at)) for at in range(0, len(data), PIECE)])
+
+
+def _encode_piece(data: np.ndarray, size: int) -> np.ndarray:
+    """The passages of the first ``size`` bytes."""
+    n = -(-size // PASSAGE)
+    passage = np.arange(size) // PASSAGE
     length = np.bincount(passage, minlength=n)[:, None]
-    shares = np.bincount(passage * 256 + data, minlength=n * 256).reshape(n, 256) / length
+    shares = np.bincount(passage * 256 + data[:size], minlength=n * 256).reshape(n, 256) / length
     wide = data.astype(np.int64)
-    triple = (wide[:-2] * 961 + wide[1:-1] * 31 + wide[2:]) % TRIPLES
-    counts = np.bincount(passage[:-2] * TRIPLES + triple, minlength=n * TRIPLES).reshape(n, TRIPLES) / length
+    triple = ((wide[:-2] * 961 + wide[1:-1] * 31 + wide[2:]) % TRIPLES)[:size]
+    counts = np.bincount(passage[:len(triple)] * TRIPLES + triple, minlength=n * TRIPLES).reshape(n, TRIPLES) / length
     return np.hstack([np.sqrt(shares), np.sqrt((counts ** 2).sum(1, keepdims=True))]).astype(np.float32)
 
 
@@ -91,16 +101,17 @@ class AttentionModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
-                most: int = TRAIN_DOCS) -> AttentionModel:
+                most: int = TRAIN_DOCS, longest: int = TRAIN_BYTES) -> AttentionModel:
     """Fit the model on the ``docs`` that ``labels(doc_id, <label>)`` marks 0 or 1; other labels are left out.
 
     At most ``most`` labels are used, chosen by a hash of their ids, so few that they are broadcast; the
-    passages of their documents are encoded in tasks and collected. Without any, the model scores every
-    text by its random start.
+    passages of their documents are encoded in tasks and collected, but for texts of more than ``longest``
+    bytes. Without any, the model scores every text by its random start.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
     few = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     chosen = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+              .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest)
               .join(F.broadcast(few), "doc_id").select("doc_id", "label", "text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

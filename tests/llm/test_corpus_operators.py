@@ -238,3 +238,17 @@ def test_token_shards_round_trip(docs, scratch, keep_tokens):
     got = sorted(int(t) for r in index for t in read[r["slot"]][:r["n_tokens"]])
     assert got == wanted
     assert sorted(token_shards.permuted(np.arange(1000), 1000, 3)) == list(range(1000))
+
+
+@pytest.mark.parametrize("size", [1, 2, 599, 600, 601, 602, 1200, 3001])
+def test_passages_do_not_depend_on_pieces(monkeypatch, size):
+    text = "".join(RNG.choice("abc é") for _ in range(size))
+    whole = quality.encode(text)
+    monkeypatch.setattr(quality, "PIECE", quality.PASSAGE)
+    assert np.array_equal(quality.encode(text), whole)
+
+
+def test_documents_without_tokens_spread_over_blocks(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "'s' AS source", "CAST(NULL AS string) AS text")
+    sizes = [row["count"] for row in mixing.mix(docs, block_tokens=10).groupBy("block").count().collect()]
+    assert sum(sizes) == 100 and len(sizes) > 5
