@@ -84,7 +84,7 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: s
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), tokens(F.col(text)).alias("tokens"),
                        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("key"))
     rows = staged(rows, "document-sizes")  # so that each text is counted once
-    sizes = staged(rows.groupBy("key").agg(F.sum("tokens").alias("tokens")), "source-sizes")
+    sizes = staged(rows.groupBy("key").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("docs")), "source-sizes")
     exponent = find_exponent(sizes, most_repeats if least_entropy is None else None, least_entropy)
     total, largest = sizes.agg(F.sum(F.pow(F.col("tokens").cast("double"), F.lit(exponent))), F.max("tokens")).first()
     # Tokens to read of a source over its tokens to the power of the exponent.
@@ -92,7 +92,8 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: s
     repeats = F.when(F.col("tokens") > 0, F.lit(scale) * F.pow(F.col("tokens").cast("double"), F.lit(exponent - 1))).otherwise(1.0)
     # Rounding must not turn a whole number of passes into that and a sliver of another.
     plan = sizes.select("key", F.round(repeats, 9).alias("repeats"), F.col("tokens").alias("size"),
-                        F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(1)).alias("blocks"))
+                        # Documents count too, so that those without tokens do not all meet in one block.
+                        F.ceil((F.col("tokens") + F.col("docs")) / block_tokens).alias("blocks"))
 
     readings = (rows.join(plan, "key")
                 .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks")))
