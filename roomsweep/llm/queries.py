@@ -59,7 +59,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as token shards in training order under the shared folder; where each sequence is."""
-    return token_shards.write_shards(read(spark, tables_dir, "documents"), vocabulary_file(), scratch_path(spark, "token-shards"))
+    return token_shards.write_shards(read(spark, tables_dir, "documents"), vocabulary_file(), scratch_path(spark, "token-shards"),
+                                     keep_tokens=False)
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
