@@ -18,7 +18,8 @@ ABSOLUTE = "absolute"  # compare full timestamps: a booking blocks only on its o
 WEEKLY = "weekly"      # compare clock times under the same weekday: a booking recurs every week
 
 
-def _bounds(start, end, mode: str):
+def bounds(start, end, mode: str):
+    """The two columns that the chosen mode compares, as microseconds."""
     if mode == ABSOLUTE:
         return timefmt.epoch_micros(start), timefmt.epoch_micros(end)
     if mode == WEEKLY:
@@ -28,7 +29,7 @@ def _bounds(start, end, mode: str):
 
 def shift_windows(shifts: DataFrame, mode: str = ABSOLUTE) -> DataFrame:
     """Cleaned shifts with ``_ws``/``_we`` bounds of the chosen mode, the window identity."""
-    ws, we = _bounds(F.col("start_ts"), F.col("end_ts"), mode)
+    ws, we = bounds(F.col("start_ts"), F.col("end_ts"), mode)
     return shifts.withColumn("_ws", ws).withColumn("_we", we)
 
 
@@ -38,7 +39,7 @@ def booking_intervals(bookings: DataFrame, mode: str = ABSOLUTE) -> DataFrame:
     Rows with a null day can never block and are left out here; rows with a null bound
     are dropped by the overlap join itself.
     """
-    bs, be = _bounds(F.col("start_ts"), F.col("end_ts"), mode)
+    bs, be = bounds(F.col("start_ts"), F.col("end_ts"), mode)
     return (bookings
             .where(F.col("day").isNotNull())
             .select("site_id", "room", "day", bs.alias("_bs"), be.alias("_be"))
@@ -113,19 +114,22 @@ def room_day_occupancy(bookings: DataFrame) -> DataFrame:
 
 
 def double_booked_rooms(bookings: DataFrame) -> DataFrame:
-    """Pairs of different reservations holding one room at overlapping times."""
+    """Pairs of different reservations holding one room at overlapping times.
+
+    A cleaned booking starts and ends on one date, so only reservations of the same room and date are compared. Both
+    sides of the comparison are the same shuffle, and every booking is in it once.
+    """
+    date = F.to_date("start_ts")
     base = (bookings.where(F.col("room") != "")
-            .select("site_id", "booking_ref", "room", "start_ts", "end_ts").distinct()
-            .withColumn("_s", timefmt.epoch_micros(F.col("start_ts")))
-            .withColumn("_e", timefmt.epoch_micros(F.col("end_ts"))))
-    a = base.select("site_id", "room", F.col("booking_ref").alias("ref_a"), F.col("start_ts").alias("a_start"),
-                    F.col("_s").alias("_as"), F.col("_e").alias("_ae"))
-    b = base.select("site_id", "room", F.col("booking_ref").alias("ref_b"), F.col("start_ts").alias("b_start"),
-                    F.col("_s").alias("_bs"), F.col("_e").alias("_be"))
-    pairs = overlap_join(a, b, ["site_id", "room"], ("_as", "_ae"), ("_bs", "_be"),
-                         extra=lambda lc, rc: lc("ref_a") < rc("ref_b"))
-    return (pairs.groupBy("site_id", "room", "ref_a", "ref_b")
-            .agg(F.min(F.greatest("a_start", "b_start")).alias("overlap_start")))
+            .select("site_id", "room", date.alias("_date"), "booking_ref", "start_ts", "end_ts")
+            .repartition("site_id", "room", "_date").distinct())
+    a, b = base.alias("a"), base.alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("site_id", "room", "_date")]
+    overlap = ((F.col("a.booking_ref") < F.col("b.booking_ref"))
+               & F.coalesce((F.col("a.start_ts") < F.col("b.end_ts")) & (F.col("a.end_ts") > F.col("b.start_ts")), F.lit(False)))
+    return (a.join(b, [*same, overlap])
+            .groupBy("a.site_id", "a.room", F.col("a.booking_ref").alias("ref_a"), F.col("b.booking_ref").alias("ref_b"))
+            .agg(F.min(F.greatest("a.start_ts", "b.start_ts")).alias("overlap_start")))
 
 
 def overlapping_shifts_per_person(shifts: DataFrame) -> DataFrame:
