@@ -3,11 +3,10 @@
 Everything that grows with the data runs as ordinary DataFrame operators: cleaning, the
 conflict join, walk order and room ids. Only the sequential greedy step runs in Python:
 each planning unit (a site, or a site and week) is hash-partitioned to one task; inside the
-partition its room rows come first, then its shifts in picking order. Right before the first
-shift of each distinct time comes one row with the ids of the listed rooms blocked in it.
+partition its room rows come first, then the distinct times at which each listed room is booked,
+one row per room and weekday label, then its shifts in picking order.
 ``applyInArrow`` streams that ordered group through :mod:`roomsweep.plans.greedy`.
-Bookings never reach Python, no shifts-by-rooms product is built, and a blocked set is
-shipped once per distinct shift time rather than once per shift.
+No shifts-by-rooms product is built: the planner looks up only the rooms that a shift walks past.
 
 Each unit's allocation is inherently sequential (every shift's zone depends on all
 earlier picks), so one unit is one task. Units run in parallel across the cluster.
@@ -97,9 +96,30 @@ class Allocation:
         return Allocation(materialize(self.records), self.unit_cols)
 
 
+def booked_times(windowed: DataFrame, bookings: DataFrame, ids: DataFrame, mode: str, unit_cols: tuple[str, ...]) -> DataFrame:
+    """Per planning unit, listed room and weekday label: ``starts`` and ``ends`` of its distinct bookings, sorted by start.
+
+    ``windowed`` are the shifts with their bounds. Where a site has several units, each gets the bookings of its own time.
+    """
+    bs, be = conflicts.bounds(F.col("start_ts"), F.col("end_ts"), mode)
+    times = bookings.where(F.col("day").isNotNull()).select("site_id", "room", "day", bs.alias("_bs"), be.alias("_be"))
+    if len(unit_cols) > 1:
+        span = windowed.groupBy(*unit_cols, "day").agg(F.min("_ws").alias("_from"), F.max("_we").alias("_to"))
+        within = F.coalesce((F.col("_bs") < F.col("_to")) & (F.col("_be") > F.col("_from")), F.lit(False))
+        times = join_on_parsed_keys(times, span, ["site_id", "day"]).where(within)
+    bounded = F.col("_bs").isNotNull() & F.col("_be").isNotNull()
+    by_room = (times.groupBy(*unit_cols, "room", "day")
+               .agg(F.sort_array(F.collect_set(F.when(bounded, F.struct("_bs", "_be")))).alias("_times")))
+    return (join_on_parsed_keys(by_room, ids, ["site_id", "room"])
+            .select(*unit_cols, "room_id", "day", F.col("_times._bs").alias("starts"), F.col("_times._be").alias("ends")))
+
+
 def unit_stream(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None, order: str, mode: str,
-                unit_cols: tuple[str, ...]) -> DataFrame:
-    """The rows of every planning unit in the order in which the planner reads them, each unit in one partition."""
+                unit_cols: tuple[str, ...], sets: bool = False) -> DataFrame:
+    """The rows of every planning unit in the order in which the planner reads them, each unit in one partition.
+
+    What is blocked comes as booked times per room, or with ``sets`` as the blocked rooms of each distinct shift time.
+    """
     spark = shifts.sparkSession
     unit_cols = tuple(unit_cols)
     ranked = walk_order(with_room_ids(rooms), order)
@@ -109,7 +129,7 @@ def unit_stream(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None,
         ranked = ranked.join(shifts.select(*unit_cols).distinct(), "site_id")
     windowed = conflicts.shift_windows(shifts, mode)
     null = {"room_id": "int", "zone": "string", "priority": "int", "walk_pos": "int", "usable_min": "double",
-            "blocked": "array<int>", "uses": "long", "day": "string", "_ws": "long", "_we": "long",
+            "blocked": "array<int>", "uses": "long", "starts": "array<long>", "ends": "array<long>", "day": "string", "_ws": "long", "_we": "long",
             "person": "string", "shift_start": "string", "shift_end": "string"}
 
     def rows(df, kind, seq, **given):
@@ -123,7 +143,11 @@ def unit_stream(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None,
                       _ws=F.col("_ws"), _we=F.col("_we"), person=F.col("person"),
                       shift_start=timefmt.hh_mm(F.col("start_ts")), shift_end=timefmt.hh_mm(F.col("end_ts")))
     stream = room_rows.unionByName(shift_rows)
-    if bookings is not None:
+    if bookings is not None and not sets:
+        first = F.lit(-2 ** 63)  # ahead of every shift
+        stream = stream.unionByName(rows(booked_times(windowed, bookings, ids, mode, unit_cols), 1, first, room_id=F.col("room_id"),
+                                         day=F.col("day"), starts=F.col("starts"), ends=F.col("ends")))
+    elif bookings is not None:
         unit_windows = (windowed.groupBy(*unit_cols, "day", "_ws", "_we")
                         .agg(F.min("shift_seq").alias("first_use"), F.count(F.lit(1)).alias("uses")))
         blocked = join_on_parsed_keys(unit_windows, conflicts.blocked_ids_by_window(shifts, bookings, ids, mode),

@@ -4,10 +4,12 @@ This module runs on executors. It imports only the standard library and pyarrow,
 it is shipped by value with the task, so executors need not have the package installed.
 
 The unit's rows arrive as an ordered stream of Arrow batches: first its room rows
-(``kind = 0``), then its shifts (``kind = 2``) in picking order. The rooms blocked during a shift
-time (``kind = 1``) come right before the first shift of that time and are let go after the last.
-Memory holds the room pool, bounded by the unit's room list, and the blocked sets in use;
-shifts stream through and are never collected. For every shift the state is updated
+(``kind = 0``), then what is blocked (``kind = 1``) and its shifts (``kind = 2``) in picking order.
+What is blocked comes as the times at which each room is booked, ahead of all shifts, and is looked
+up for the rooms that a shift walks past. Or it comes as the rooms blocked during a shift time, right
+before the first shift of that time, and is let go after the last.
+Memory holds the room pool and the booked times of its rooms, which grow with the unit's rooms and
+bookings, not with shifts times rooms; shifts stream through and are never collected. For every shift the state is updated
 incrementally: zone scores are
 counters kept in a lazy max-heap, and taking a name removes all of its rows from
 every zone at once.
@@ -16,6 +18,8 @@ every zone at once.
 from __future__ import annotations
 
 import heapq
+from array import array
+from bisect import bisect_left
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -67,7 +71,6 @@ class Pool:
         self.threshold = threshold
         self.taken = set()
         self.total = n
-        self.start = [0] * len(self.zone_names)
         self.heap = [(-self.score[z], self.zone_names[z], z) for z in range(len(self.zone_names))]
         heapq.heapify(self.heap)
 
@@ -103,14 +106,12 @@ class Pool:
         rows = self.zone_rows[z]
         taken = self.taken
         name = self.name
-        i = self.start[z]
-        while i < len(rows) and name[rows[i]] in taken:
-            i += 1
-        self.start[z] = i
+        if 2 * self.remaining[z] < len(rows):
+            # Most rows are taken: leave them out from now on, so that walks stay as short as what is left.
+            rows = self.zone_rows[z] = [r for r in rows if name[r] not in taken]
         picks = []
         skipped = 0
-        for j in range(i, len(rows)):
-            r = rows[j]
+        for r in rows:
             nid = name[r]
             if nid in taken:
                 continue
@@ -124,6 +125,41 @@ class Pool:
         return picks, skipped, False
 
 
+class BookedTimes:
+    """When the rooms of one planning unit are booked, by weekday label."""
+
+    def __init__(self):
+        self.days = {}
+
+    def add(self, day, room, starts, ends):
+        """Note a room's bookings, sorted by start. Those that end before an earlier one does decide nothing and are left out."""
+        kept_starts, kept_ends = array("q"), array("q")
+        for start, end in zip(starts, ends):
+            if not kept_ends or end > kept_ends[-1]:
+                kept_starts.append(start)
+                kept_ends.append(end)
+        self.days.setdefault(day, {})[room] = kept_starts, kept_ends
+
+    def during(self, day, start, end):
+        return Blocked(self.days.get(day, {}), start, end)
+
+
+class Blocked:
+    """The rooms booked during one shift; ``room in blocked`` looks a room up."""
+
+    __slots__ = ("rooms", "start", "end")
+
+    def __init__(self, rooms, start, end):
+        self.rooms, self.start, self.end = rooms, start, end
+
+    def __contains__(self, room):
+        found = self.rooms.get(room)
+        if found is None:
+            return False
+        before = bisect_left(found[0], self.end)
+        return before > 0 and found[1][before - 1] > self.start
+
+
 class _Out:
     def __init__(self, unit_fields, key):
         self.unit_fields = unit_fields
@@ -178,8 +214,23 @@ def blocked_in_turn(rows, windows):
                 del windows[time]
 
 
+def looked_up(rows, booked):
+    """What is blocked during each shift in ``rows``, after noting the booked times among them."""
+    times = list(zip(*(rows.column(name).to_pylist() for name in ("day", "_ws", "_we"))))
+    kinds = rows.column("kind").to_pylist()
+    n_booked = kinds.count(1)
+    for (day, _, _), room, starts, ends in zip(times, *(rows.column(name).slice(0, n_booked).to_pylist() for name in ("room_id", "starts", "ends"))):
+        booked.add(day, room, starts, ends)
+    for time in times[n_booked:]:
+        yield booked.during(*time)
+
+
 def read_unit(key, batches, rooms, windows):
-    """Collect the unit's room columns in ``rooms``, then yield its shifts batch by batch with their blocked sets."""
+    """Collect the unit's room columns in ``rooms``, then yield its shifts batch by batch with what is blocked in them.
+
+    ``windows`` is the ``BookedTimes`` to fill, or a dict where the stream brings blocked sets.
+    """
+    blocked_in = looked_up if isinstance(windows, BookedTimes) else blocked_in_turn
     last = None
     for batch in batches:
         kinds = batch.column("kind").to_pylist()
@@ -193,7 +244,7 @@ def read_unit(key, batches, rooms, windows):
             rooms.setdefault(name, []).extend(batch.column(name).slice(0, n_rooms).to_pylist())
         rest = batch.slice(n_rooms)
         if rest.num_rows:
-            yield rest.filter(pc.equal(rest.column("kind"), 2)), blocked_in_turn(rest, windows)
+            yield rest.filter(pc.equal(rest.column("kind"), 2)), blocked_in(rest, windows)
 
 
 def pool_of(rooms, threshold):
@@ -205,13 +256,12 @@ def allocate_unit(key, batches, unit_fields, minutes, threshold, short_min, trac
     """Run the greedy allocation over one unit's ordered stream; yields output batches."""
     key = tuple(k.as_py() if hasattr(k, "as_py") else k for k in key)
     out = _Out(unit_fields, key)
-    rooms, windows, pool = {}, {}, None
-    for shifts, blocked in read_unit(key, batches, rooms, windows):
+    rooms, pool = {}, None
+    for shifts, blocked in read_unit(key, batches, rooms, BookedTimes()):
         if pool is None:
             pool = pool_of(rooms, threshold)
         if pool.total == 0:
             # Nothing is left to take: every remaining shift of the unit ends the same way.
-            windows.clear()
             if out.n:
                 yield out.batch()
             yield _exhausted(unit_fields, key, shifts.column("seq"))
@@ -233,7 +283,7 @@ def compare_settings(key, batches, settings, threshold):
     The site's rows are read once. Each setting has its own pool.
     """
     rooms, totals, pools = {}, [[0, 0, 0, 0.0] for _ in settings], None
-    for shifts, blocked in read_unit(key, batches, rooms, {}):
+    for shifts, blocked in read_unit(key, batches, rooms, BookedTimes()):
         pools = pools or [pool_of(rooms, threshold) for _ in settings]
         for usable, now_blocked in zip(shifts.column("usable_min").to_pylist(), blocked):
             for (minutes, buffer), pool, total in zip(settings, pools, totals):

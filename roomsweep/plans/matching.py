@@ -96,7 +96,7 @@ def optimal_coverage(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame, m
     def assign(key: Tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from assign_site(key, batches, minutes)
 
-    found = (unit_stream(shifts, urgent, bookings, ONE_WEEK, conflicts.ABSOLUTE, ("site_id",))
+    found = (unit_stream(shifts, urgent, bookings, ONE_WEEK, conflicts.ABSOLUTE, ("site_id",), sets=True)
              .groupBy("site_id").applyInArrow(assign, "site_id long, shift_seq long, room_seq long"))
     return (found.join(urgent, ["site_id", "room_seq"]).join(shifts.select("site_id", "shift_seq", "person", "day"), ["site_id", "shift_seq"])
             .select("site_id", "shift_seq", "person", "day", "room", "building", "zone", "priority"))

@@ -1,7 +1,8 @@
 """Steps whose work must grow with the tables, not with their square. All rows are made up."""
 
-from fixtures import bookings_df
+from fixtures import bookings_df, rooms_df, shifts_df
 from roomsweep.operators import clean, conflicts
+from roomsweep.plans import greedy, rosters
 
 
 def test_double_bookings_compare_every_booking_once(spark):
@@ -11,3 +12,25 @@ def test_double_bookings_compare_every_booking_once(spark):
     found = conflicts.double_booked_rooms(clean.clean_bookings(bookings_df(spark, rows)))
     assert [(r.room, r.ref_a, r.ref_b, r.overlap_start.hour) for r in found.collect()] == [("R 1", 1, 2, 10)]
     assert "inline" not in found._jdf.queryExecution().optimizedPlan().toString()  # no copies of a booking for each stretch of time
+
+
+def test_planner_looks_bookings_up_instead_of_listing_blocked_rooms():
+    """Ten thousand booked rooms and a thousand shift times: their pairs are never listed."""
+    booked = greedy.BookedTimes()
+    for room in range(10_000):
+        booked.add("Monday", room, [10, 20, 30, 40], [15, 35, 32, 30])  # the third ends within the second, the last before it starts
+    assert sum(len(starts) for starts, _ in booked.days["Monday"].values()) == 20_000
+    times = [(10, 35, 30), (0, 10, None), (15, 20, None), (5, 11, 10), (34, 90, 20), (35, 90, None)]
+    for start, end, hit in times:
+        blocked = booked.during("Monday", start, end)
+        assert (9_999 in blocked) == (hit is not None) and 10_000 not in blocked
+    assert 1 not in booked.during("Tuesday", 0, 90)
+
+
+def test_planning_joins_no_shifts_to_bookings(spark):
+    shifts = clean.clean_shifts(shifts_df(spark, [("Ada", "M", "2026-09-14 09:00", "2026-09-14 10:00")]))
+    rooms = clean.clean_rooms(rooms_df(spark, [("R 1", "A", "1", None), ("R 2", "A", "1", None)]))
+    bookings = clean.clean_bookings(bookings_df(spark, [("Confirmed", "Mon", "2026-09-14", "9:00 AM", "11:00 AM", "R 1")]))
+    found = rosters.one_week_roster(shifts, rooms, bookings)
+    assert [r.room for r in found.collect()] == ["R 2"]
+    assert "_bucket" not in found._jdf.queryExecution().optimizedPlan().toString()
