@@ -6,14 +6,21 @@ Both reductions are map-side aggregations, so repeated booking versions, duplica
 export lines and many workers sharing one shift time cost nothing in the join itself.
 """
 
-from __future__ import annotations
+from collections.abc import Iterator
+from typing import Any, Tuple
 
+import pyarrow as pa
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import timefmt
+from . import blocked_pairs
 from .intervals import DEFAULT_BUCKET_MICROS, join_on_parsed_keys, overlap_join
 
+cloudpickle.register_pickle_by_value(blocked_pairs)
+
 ABSOLUTE = "absolute"  # compare full timestamps: a booking blocks only on its own date
 WEEKLY = "weekly"      # compare clock times under the same weekday: a booking recurs every week
 
@@ -57,17 +64,34 @@ def blocked_windows(shifts: DataFrame, bookings: DataFrame, mode: str = ABSOLUTE
             .agg(F.sum("_n").alias("bookings")))
 
 
-def blocked_shift_rooms(shifts: DataFrame, bookings: DataFrame, mode: str = ABSOLUTE,
-                        bucket_width: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def blocked_shift_rooms(shifts: DataFrame, bookings: DataFrame, mode: str = ABSOLUTE, shifts_per_part: int = 256) -> DataFrame:
     """Every (shift, room) pair with an overlapping confirmed booking on the same day label.
 
     ``shifts`` are cleaned usable shifts, ``bookings`` cleaned blocking rows. ``bookings``
-    in the result counts the matching booking rows.
+    in the result counts the matching booking rows. The rooms of a site and label are dealt over one group
+    for every ``shifts_per_part`` of its shifts, so a large site is spread over many tasks.
     """
-    blocked = blocked_windows(shifts, bookings, mode, bucket_width)
-    windows = shift_windows(shifts, mode).select("site_id", "shift_seq", "day", "_ws", "_we")
-    return (join_on_parsed_keys(windows, blocked, ["site_id", "day", "_ws", "_we"])
-            .select("site_id", "shift_seq", "room", F.col("bookings").cast("long")))
+    key = ["site_id", "day"]
+    windows = shift_windows(shifts.where(F.col("site_id").isNotNull()), mode).select(*key, "shift_seq", "_ws", "_we")
+    parts = windows.groupBy(*key).agg((F.count(F.lit(1)) / shifts_per_part).cast("int").alias("_last"))
+    bounded = F.col("_bs").isNotNull() & F.col("_be").isNotNull()
+    by_room = (booking_intervals(bookings, mode).groupBy(*key, "room")
+               .agg(F.collect_list(F.when(bounded, F.struct("_bs", "_be", "_n"))).alias("times")))
+    null = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    rooms = join_on_parsed_keys(by_room, parts, key).select(
+        *key, F.pmod(F.xxhash64("room"), F.col("_last") + 1).cast("int").alias("_part"), null("long", "shift_seq"), null("long", "_ws"),
+        null("long", "_we"), "room", "times")
+    dealt = join_on_parsed_keys(windows, parts, key).select(
+        *key, F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("_part"), "shift_seq", "_ws", "_we", null("string", "room"),
+        null("array<struct<_bs:bigint,_be:bigint,_n:bigint>>", "times"))
+    group = [*key, "_part"]
+    n = int(shifts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def blocked(key: Tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from blocked_pairs.blocked_in_group(key, batches)
+
+    return (dealt.unionByName(rooms).repartition(n, *group).sortWithinPartitions(*group, F.col("room").asc_nulls_first())
+            .groupBy(*group).applyInArrow(blocked, "site_id long, shift_seq long, room string, bookings long"))
 
 
 def blocked_ids_by_window(shifts: DataFrame, bookings: DataFrame, room_ids: DataFrame,

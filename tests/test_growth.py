@@ -1,7 +1,9 @@
 """Steps whose work must grow with the tables, not with their square. All rows are made up."""
 
+import numpy as np
+
 from fixtures import bookings_df, rooms_df, shifts_df
-from roomsweep.operators import clean, conflicts
+from roomsweep.operators import blocked_pairs, clean, conflicts
 from roomsweep.plans import greedy, rosters
 
 
@@ -34,3 +36,20 @@ def test_planning_joins_no_shifts_to_bookings(spark):
     found = rosters.one_week_roster(shifts, rooms, bookings)
     assert [r.room for r in found.collect()] == ["R 2"]
     assert "_bucket" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_blocked_pairs_count_like_a_comparison_of_all():
+    rng = np.random.default_rng(5)
+    starts, from_ = rng.integers(0, 60, 80), rng.integers(0, 60, 50)
+    ends, to, counts = starts + rng.integers(-9, 20, 80), from_ + rng.integers(-9, 20, 50), rng.integers(1, 4, 80)
+    wanted = [int(counts[(starts < t) & (ends > f)].sum()) for f, t in zip(from_, to)]
+    assert blocked_pairs.overlaps(starts, ends, counts, from_, to).tolist() == wanted
+
+
+def test_blocked_pairs_of_a_large_site_are_dealt_over_groups(spark):
+    shifts = clean.clean_shifts(shifts_df(spark, [("Ada", "M", "2026-09-14 09:00", f"2026-09-14 1{i}:00") for i in range(9)]))
+    lines = [("Confirmed", "Mon", "2026-09-14", "9:30 AM", "10:00 AM", f"R {i}, R 0") for i in range(20)]
+    found = conflicts.blocked_shift_rooms(shifts, clean.clean_bookings(bookings_df(spark, lines)), shifts_per_part=2)
+    assert sorted((r.shift_seq, r.room, r.bookings) for r in found.collect()) == sorted(
+        (s, f"R {i}", 21 if i == 0 else 1) for s in range(1, 10) for i in range(20))
+    assert "_bucket" not in found._jdf.queryExecution().optimizedPlan().toString()
