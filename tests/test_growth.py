@@ -1,10 +1,13 @@
 """Steps whose work must grow with the tables, not with their square. All rows are made up."""
 
+import types
+
 import numpy as np
 
 from fixtures import bookings_df, rooms_df, shifts_df
 from roomsweep.operators import blocked_pairs, clean, conflicts
 from roomsweep.plans import greedy, rosters
+from roomsweep.streaming import alert_state, ingest
 
 
 def test_double_bookings_compare_every_booking_once(spark):
@@ -53,3 +56,23 @@ def test_blocked_pairs_of_a_large_site_are_dealt_over_groups(spark):
     assert sorted((r.shift_seq, r.room, r.bookings) for r in found.collect()) == sorted(
         (s, f"R {i}", 21 if i == 0 else 1) for s in range(1, 10) for i in range(20))
     assert "_bucket" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_alert_stream_remembers_booked_times_not_pairs(spark, scratch):
+    """Forty shifts are blocked in a room; its state is its two distinct times. A longer list of shifts meets each room in parts."""
+    kept = types.SimpleNamespace(exists=False, update=lambda found: kept.__dict__.update(get=found, exists=True))
+    import pandas as pd
+    lines = lambda *rows: [pd.DataFrame(rows, columns=["room", "day", "_bs", "_be", "_exported"]).assign(site_id=1)]
+    first, = alert_state.times_of_booked_rooms((0,), lines(("R", "Monday", 10, 20, 7), ("R", "Monday", 10, 20, 5)), kept)
+    again = list(alert_state.times_of_booked_rooms((0,), lines(("R", "Monday", 10, 20, 8)), kept))
+    then, = alert_state.times_of_booked_rooms((0,), lines(("R", "Monday", 15, 30, 9)), kept)
+    assert first["exported"][0].tolist() == [5] and again == [] and then["exported"][0].tolist() == [alert_state.EARLIER, 9]
+    assert kept.get[:4] == ([1], ["R"], ["Monday"], [2])
+
+    shifts = clean.clean_shifts(shifts_df(spark, [("Ada", "M", "2026-09-14 09:00", f"2026-09-14 10:{i % 60:02}") for i in range(600)]))
+    for n, hours in enumerate([("9:30 AM", "9:45 AM"), ("9:00 AM", "10:30 AM"), ("10:30 AM", "11:00 AM")]):
+        rows = [("Confirmed", "Mon", "2026-09-14", *hours, "R 1, R 2" if n else "R 1"), ("Confirmed", "Mon", "2026-09-14", "TBA", "11:00 AM", "R 3")]
+        bookings_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/land/slice_{n}")
+        ingest.stream_conflict_alerts(spark, shifts, f"{scratch}/land/slice_*", f"{scratch}/alerts", f"{scratch}/state")
+        found = sorted((r.room, r.shift_seq) for r in ingest.read_alerts(spark, f"{scratch}/alerts").collect())
+        assert found == [(room, s) for room in (["R 1", "R 2"] if n else ["R 1"]) for s in range(1, 601)]
