@@ -6,7 +6,7 @@ import numpy as np
 
 from fixtures import bookings_df, rooms_df, shifts_df
 from roomsweep.operators import blocked_pairs, clean, conflicts
-from roomsweep.plans import greedy, rosters
+from roomsweep.plans import greedy, repair, rosters
 from roomsweep.streaming import alert_state, ingest
 
 
@@ -76,3 +76,14 @@ def test_alert_stream_remembers_booked_times_not_pairs(spark, scratch):
         ingest.stream_conflict_alerts(spark, shifts, f"{scratch}/land/slice_*", f"{scratch}/alerts", f"{scratch}/state")
         found = sorted((r.room, r.shift_seq) for r in ingest.read_alerts(spark, f"{scratch}/alerts").collect())
         assert found == [(room, s) for room in (["R 1", "R 2"] if n else ["R 1"]) for s in range(1, 601)]
+
+
+def test_repair_lists_no_blocked_rooms_of_shifts(spark, monkeypatch):
+    monkeypatch.setattr(conflicts, "blocked_shift_rooms", None)
+    shifts = clean.clean_shifts(shifts_df(spark, [("Ada", "M", "2026-09-14 09:00", "2026-09-14 10:00")]))
+    rooms = clean.clean_rooms(rooms_df(spark, [(f"R {i}", "A", "1", None) for i in range(4)]))
+    before = clean.clean_bookings(bookings_df(spark, [("Confirmed", "Mon", "2026-09-14", "9:00 AM", "10:00 AM", "R 1, R 2, R 3")]))
+    now = clean.clean_bookings(bookings_df(spark, [("Confirmed", "Mon", "2026-09-14", "9:00 AM", "10:00 AM", "R 0, R 1"),
+                                                   ("Confirmed", "Tue", "2026-09-14", "9:00 AM", "10:00 AM", "R 2")]))
+    found = repair.repair_roster(rosters.one_week_roster(shifts, rooms, before), shifts, rooms, now)
+    assert sorted((r.shift_seq, r.room, r.status) for r in found.collect()) == [(1, "R 0", "dropped"), (1, "R 2", "added")]
