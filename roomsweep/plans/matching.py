@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import sys
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from typing import Any, Tuple
 
 import pyarrow as pa
@@ -27,7 +27,7 @@ from .allocate import HIGH_PRIORITY, ONE_WEEK, unit_stream
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def auction(rooms: list[int], times: list[tuple[int, frozenset[int]]]) -> list[list[int]]:
+def auction(rooms: list[int], times: list[tuple[int, Container[int]]]) -> list[list[int]]:
     """The rooms that each of ``times``, a capacity and the rooms blocked in it, gets: as many rooms as possible.
 
     Rooms bid in the given order; of equally cheap times the first is taken.
@@ -60,7 +60,7 @@ def auction(rooms: list[int], times: list[tuple[int, frozenset[int]]]) -> list[l
 def assign_site(key, batches, minutes):
     """Auction the urgent rooms of one site; yields ``site_id, shift_seq, room_seq``."""
     rooms, shifts_at, blocked_at = {}, {}, {}
-    for shifts, blocked in greedy.read_unit(key, batches, rooms, {}):
+    for shifts, blocked in greedy.read_unit(key, batches, rooms, greedy.BookedTimes()):
         times = zip(*(shifts.column(name).to_pylist() for name in ("day", "_ws", "_we")))
         for seq, usable, time, closed in zip(shifts.column("seq").to_pylist(), shifts.column("usable_min").to_pylist(), times, blocked):
             if usable >= minutes:
@@ -88,7 +88,7 @@ def optimal_coverage(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame, m
     rosters, a shift may work in several zones, so the result is never below theirs. Of equally good plans, rooms
     listed first choose first, and the shift submitted first is preferred. A name's most urgent row counts.
 
-    One site is one task. It holds the site's urgent rooms and, for each distinct shift time, the urgent rooms blocked.
+    One site is one task. It holds the site's urgent rooms and the times at which they are booked.
     """
     best = Window.partitionBy("site_id", "room").orderBy("priority", "room_seq")
     urgent = rooms.where(F.col("priority") <= threshold).withColumn("_n", F.row_number().over(best)).where("_n = 1").drop("_n")
@@ -96,7 +96,7 @@ def optimal_coverage(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame, m
     def assign(key: Tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from assign_site(key, batches, minutes)
 
-    found = (unit_stream(shifts, urgent, bookings, ONE_WEEK, conflicts.ABSOLUTE, ("site_id",), sets=True)
+    found = (unit_stream(shifts, urgent, bookings, ONE_WEEK, conflicts.ABSOLUTE, ("site_id",))
              .groupBy("site_id").applyInArrow(assign, "site_id long, shift_seq long, room_seq long"))
     return (found.join(urgent, ["site_id", "room_seq"]).join(shifts.select("site_id", "shift_seq", "person", "day"), ["site_id", "shift_seq"])
             .select("site_id", "shift_seq", "person", "day", "room", "building", "zone", "priority"))

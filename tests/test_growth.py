@@ -6,7 +6,7 @@ import numpy as np
 
 from fixtures import bookings_df, rooms_df, shifts_df
 from roomsweep.operators import blocked_pairs, clean, conflicts
-from roomsweep.plans import greedy, repair, rosters
+from roomsweep.plans import greedy, matching, repair, rosters
 from roomsweep.streaming import alert_state, ingest
 
 
@@ -87,3 +87,12 @@ def test_repair_lists_no_blocked_rooms_of_shifts(spark, monkeypatch):
                                                    ("Confirmed", "Tue", "2026-09-14", "9:00 AM", "10:00 AM", "R 2")]))
     found = repair.repair_roster(rosters.one_week_roster(shifts, rooms, before), shifts, rooms, now)
     assert sorted((r.shift_seq, r.room, r.status) for r in found.collect()) == [(1, "R 0", "dropped"), (1, "R 2", "added")]
+
+
+def test_best_coverage_joins_no_shifts_to_bookings(spark):
+    shifts = clean.clean_shifts(shifts_df(spark, [("Ada", "M", "2026-09-14 09:00", "2026-09-14 09:10"), ("Ben", "M", "2026-09-14 10:00", "2026-09-14 10:10")]))
+    rooms = clean.clean_rooms(rooms_df(spark, [("R 1", "A", "1", None), ("R 2", "A", "1", None)]))
+    bookings = clean.clean_bookings(bookings_df(spark, [("Confirmed", "Mon", "2026-09-14", "10:00 AM", "11:00 AM", "R 2")]))
+    found = matching.optimal_coverage(shifts, rooms, bookings)
+    assert sorted((r.shift_seq, r.room) for r in found.collect()) == [(1, "R 2"), (2, "R 1")]
+    assert "_bucket" not in found._jdf.queryExecution().optimizedPlan().toString()
