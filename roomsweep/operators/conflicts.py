@@ -64,12 +64,12 @@ def blocked_windows(shifts: DataFrame, bookings: DataFrame, mode: str = ABSOLUTE
             .agg(F.sum("_n").alias("bookings")))
 
 
-def blocked_shift_rooms(shifts: DataFrame, bookings: DataFrame, mode: str = ABSOLUTE, shifts_per_part: int = 256) -> DataFrame:
-    """Every (shift, room) pair with an overlapping confirmed booking on the same day label.
+def _rooms_meet_shifts(shifts: DataFrame, bookings: DataFrame, step, schema: str, mode: str = ABSOLUTE, shifts_per_part: int = 256,
+                       listed: DataFrame | None = None) -> DataFrame:
+    """Run ``step`` of :mod:`blocked_pairs` where all shifts of a site and weekday label meet its booked rooms, or those ``listed``.
 
-    ``shifts`` are cleaned usable shifts, ``bookings`` cleaned blocking rows. ``bookings``
-    in the result counts the matching booking rows. The rooms of a site and label are dealt over one group
-    for every ``shifts_per_part`` of its shifts, so a large site is spread over many tasks.
+    The rooms of a site and label are dealt over one group for every ``shifts_per_part`` of its shifts, so a large
+    site is spread over many tasks. ``listed`` has one row per room, with its ``zone`` and ``best_priority``.
     """
     key = ["site_id", "day"]
     windows = shift_windows(shifts.where(F.col("site_id").isNotNull()), mode).select(*key, "shift_seq", "_ws", "_we")
@@ -78,20 +78,35 @@ def blocked_shift_rooms(shifts: DataFrame, bookings: DataFrame, mode: str = ABSO
     by_room = (booking_intervals(bookings, mode).groupBy(*key, "room")
                .agg(F.collect_list(F.when(bounded, F.struct("_bs", "_be", "_n"))).alias("times")))
     null = lambda kind, name: F.lit(None).cast(kind).alias(name)
-    rooms = join_on_parsed_keys(by_room, parts, key).select(
+    about = [null("string", "zone"), null("int", "best_priority")]
+    if listed is None:
+        met = join_on_parsed_keys(by_room, parts, key)
+    else:
+        met = join_on_parsed_keys(listed.join(parts, "site_id"), by_room, [*key, "room"], "left")
+    rooms = met.select(
         *key, F.pmod(F.xxhash64("room"), F.col("_last") + 1).cast("int").alias("_part"), null("long", "shift_seq"), null("long", "_ws"),
-        null("long", "_we"), "room", "times")
+        null("long", "_we"), "room", "times", *(about if listed is None else ["zone", "best_priority"]))
     dealt = join_on_parsed_keys(windows, parts, key).select(
         *key, F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("_part"), "shift_seq", "_ws", "_we", null("string", "room"),
-        null("array<struct<_bs:bigint,_be:bigint,_n:bigint>>", "times"))
+        null("array<struct<_bs:bigint,_be:bigint,_n:bigint>>", "times"), *about)
     group = [*key, "_part"]
     n = int(shifts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def blocked(key: Tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from blocked_pairs.blocked_in_group(key, batches)
+    def run(key: Tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(key, batches)
 
     return (dealt.unionByName(rooms).repartition(n, *group).sortWithinPartitions(*group, F.col("room").asc_nulls_first())
-            .groupBy(*group).applyInArrow(blocked, "site_id long, shift_seq long, room string, bookings long"))
+            .groupBy(*group).applyInArrow(run, schema))
+
+
+def blocked_shift_rooms(shifts: DataFrame, bookings: DataFrame, mode: str = ABSOLUTE, shifts_per_part: int = 256) -> DataFrame:
+    """Every (shift, room) pair with an overlapping confirmed booking on the same day label.
+
+    ``shifts`` are cleaned usable shifts, ``bookings`` cleaned blocking rows. ``bookings``
+    in the result counts the matching booking rows.
+    """
+    return _rooms_meet_shifts(shifts, bookings, blocked_pairs.blocked_in_group, "site_id long, shift_seq long, room string, bookings long",
+                              mode, shifts_per_part)
 
 
 def blocked_ids_by_window(shifts: DataFrame, bookings: DataFrame, room_ids: DataFrame,

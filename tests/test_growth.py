@@ -41,12 +41,14 @@ def test_planning_joins_no_shifts_to_bookings(spark):
     assert "_bucket" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_blocked_pairs_count_like_a_comparison_of_all():
+def test_blocked_pairs_count_like_a_comparison_of_all(monkeypatch):
     rng = np.random.default_rng(5)
     starts, from_ = rng.integers(0, 60, 80), rng.integers(0, 60, 50)
     ends, to, counts = starts + rng.integers(-9, 20, 80), from_ + rng.integers(-9, 20, 50), rng.integers(1, 4, 80)
     wanted = [int(counts[(starts < t) & (ends > f)].sum()) for f, t in zip(from_, to)]
     assert blocked_pairs.overlaps(starts, ends, counts, from_, to).tolist() == wanted
+    monkeypatch.setattr(blocked_pairs, "FEW", 0)
+    assert blocked_pairs.overlaps(starts, ends, counts, from_, to).tolist() == wanted
 
 
 def test_blocked_pairs_of_a_large_site_are_dealt_over_groups(spark):
