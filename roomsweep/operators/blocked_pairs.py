@@ -58,3 +58,12 @@ def blocked_in_group(key, batches):
         room, shift = np.nonzero(found)
         yield pa.record_batch([pa.repeat(key[0], len(room)), pa.array(seqs[shift]), rooms.column("room").take(pa.array(room)),
                                pa.array(found[room, shift])], ["site_id", "shift_seq", "room", "bookings"])
+
+
+def free_in_group(key, batches):
+    """Yield ``site_id, shift_seq, room, zone, best_priority`` for each room and shift of a group without a booking."""
+    for rooms, seqs, found in bookings_by_shift(batches):
+        room, shift = np.nonzero(found == 0)
+        yield pa.record_batch([pa.repeat(key[0], len(room)), pa.array(seqs[shift]),
+                               *(rooms.column(c).take(pa.array(room)) for c in ("room", "zone", "best_priority"))],
+                              ["site_id", "shift_seq", "room", "zone", "best_priority"])

@@ -124,19 +124,11 @@ def blocked_ids_by_window(shifts: DataFrame, bookings: DataFrame, room_ids: Data
             .agg(F.collect_list("room_id").alias("blocked")))
 
 
-def free_rooms_per_shift(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame, parts: int = 16) -> DataFrame:
-    """Every usable shift with each distinct listed room of its site that nothing blocks.
-
-    The shifts of a site are dealt over ``parts`` groups, each with its own copy of the room names, so a very large
-    site does not meet in one task.
-    """
-    names = (rooms.groupBy("site_id", "room").agg(F.min("zone").alias("zone"), F.min("priority").alias("best_priority"))
-             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    dealt = shifts.select("site_id", "shift_seq", F.pmod(F.xxhash64("shift_seq"), F.lit(parts)).cast("int").alias("_part"))
-    blocked = blocked_shift_rooms(shifts, bookings).select("site_id", "shift_seq", "room")
-    return (dealt.join(names, ["site_id", "_part"])
-            .join(blocked, ["site_id", "shift_seq", "room"], "left_anti")
-            .select("site_id", "shift_seq", "room", "zone", "best_priority"))
+def free_rooms_per_shift(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Every usable shift with each distinct listed room of its site that nothing blocks."""
+    names = rooms.groupBy("site_id", "room").agg(F.min("zone").alias("zone"), F.min("priority").alias("best_priority"))
+    return _rooms_meet_shifts(shifts, bookings, blocked_pairs.free_in_group,
+                              "site_id long, shift_seq long, room string, zone string, best_priority int", listed=names)
 
 
 def room_day_occupancy(bookings: DataFrame) -> DataFrame:
