@@ -67,3 +67,10 @@ def free_in_group(key, batches):
         yield pa.record_batch([pa.repeat(key[0], len(room)), pa.array(seqs[shift]),
                                *(rooms.column(c).take(pa.array(room)) for c in ("room", "zone", "best_priority"))],
                               ["site_id", "shift_seq", "room", "zone", "best_priority"])
+
+
+def blocked_shifts_in_group(key, batches):
+    """Yield ``site_id, room, blocked_shifts``: in how many shifts of a group each room is blocked."""
+    for rooms, _, found in bookings_by_shift(batches):
+        yield pa.record_batch([pa.repeat(key[0], rooms.num_rows), rooms.column("room"), pa.array((found > 0).sum(axis=1))],
+                              ["site_id", "room", "blocked_shifts"])

@@ -195,8 +195,8 @@ def room_free_share(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) ->
     """
     names = rooms.select("site_id", "room").distinct()
     per_site = shifts.groupBy("site_id").agg(F.count(F.lit(1)).alias("shifts"))
-    blocked = (blocked_shift_rooms(shifts, bookings)
-               .groupBy("site_id", "room").agg(F.count(F.lit(1)).alias("blocked_shifts")))
+    blocked = (_rooms_meet_shifts(shifts, bookings, blocked_pairs.blocked_shifts_in_group, "site_id long, room string, blocked_shifts long")
+               .groupBy("site_id", "room").agg(F.sum("blocked_shifts").alias("blocked_shifts")))
     n = F.coalesce(F.col("shifts"), F.lit(0)).cast("long")
     b = F.coalesce(F.col("blocked_shifts"), F.lit(0)).cast("long")
     return (names.join(per_site, "site_id", "left").join(blocked, ["site_id", "room"], "left")

@@ -91,13 +91,15 @@ def test_repair_lists_no_blocked_rooms_of_shifts(spark, monkeypatch):
     assert sorted((r.shift_seq, r.room, r.status) for r in found.collect()) == [(1, "R 0", "dropped"), (1, "R 2", "added")]
 
 
-def test_free_rooms_list_no_blocked_pairs(spark, monkeypatch):
+def test_free_rooms_and_shares_list_no_blocked_pairs(spark, monkeypatch):
     monkeypatch.setattr(conflicts, "blocked_shift_rooms", None)
     shifts = clean.clean_shifts(shifts_df(spark, [("Ada", "M", "2026-09-14 09:00", "2026-09-14 10:00"), ("Ben", "Tu", "2026-09-15 09:00", "2026-09-15 10:00")]))
     rooms = clean.clean_rooms(rooms_df(spark, [("R 1", "B", "1", None), ("R 2", "A", "3", None), ("R 1", "A", "2", None)]))
     bookings = clean.clean_bookings(bookings_df(spark, [("Confirmed", "Mon", "2026-09-14", "9:30 AM", "9:45 AM", "R 1, R 3")]))
     free = conflicts.free_rooms_per_shift(shifts, rooms, bookings)
     assert sorted(map(tuple, free.collect())) == [(1, 1, "R 2", "A", 3), (1, 2, "R 1", "A", 1), (1, 2, "R 2", "A", 3)]
+    share = conflicts.room_free_share(shifts, rooms, bookings)
+    assert sorted(map(tuple, share.collect())) == [(1, "R 1", 2, 1, 0.5), (1, "R 2", 2, 0, 1.0)]
 
 
 def test_best_coverage_joins_no_shifts_to_bookings(spark):
