@@ -114,11 +114,19 @@ def booked_times(windowed: DataFrame, bookings: DataFrame, ids: DataFrame, mode:
             .select(*unit_cols, "room_id", "day", F.col("_times._bs").alias("starts"), F.col("_times._be").alias("ends")))
 
 
+def booked_times_of_sites(rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The booked times that plans of whole sites look up, written once so that several plans of these ``rooms`` can share them."""
+    from ..session import materialize
+    ids = with_room_ids(rooms).select("site_id", "room", "room_id").distinct()
+    return materialize(booked_times(None, bookings, ids, conflicts.ABSOLUTE, ("site_id",)))
+
+
 def unit_stream(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None, order: str, mode: str,
-                unit_cols: tuple[str, ...], sets: bool = False) -> DataFrame:
+                unit_cols: tuple[str, ...], sets: bool = False, booked: DataFrame | None = None) -> DataFrame:
     """The rows of every planning unit in the order in which the planner reads them, each unit in one partition.
 
     What is blocked comes as booked times per room, or with ``sets`` as the blocked rooms of each distinct shift time.
+    ``booked`` are the times of ``booked_times_of_sites``, if they are known already.
     """
     spark = shifts.sparkSession
     unit_cols = tuple(unit_cols)
@@ -145,8 +153,8 @@ def unit_stream(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None,
     stream = room_rows.unionByName(shift_rows)
     if bookings is not None and not sets:
         first = F.lit(-2 ** 63)  # ahead of every shift
-        stream = stream.unionByName(rows(booked_times(windowed, bookings, ids, mode, unit_cols), 1, first, room_id=F.col("room_id"),
-                                         day=F.col("day"), starts=F.col("starts"), ends=F.col("ends")))
+        times = booked_times(windowed, bookings, ids, mode, unit_cols) if booked is None else booked
+        stream = stream.unionByName(rows(times, 1, first, room_id=F.col("room_id"), day=F.col("day"), starts=F.col("starts"), ends=F.col("ends")))
     elif bookings is not None:
         unit_windows = (windowed.groupBy(*unit_cols, "day", "_ws", "_we")
                         .agg(F.min("shift_seq").alias("first_use"), F.count(F.lit(1)).alias("uses")))
@@ -170,6 +178,7 @@ def allocate(
     unit_cols: tuple[str, ...] = ("site_id",),
     trace: bool = False,
     short_min: float | None = None,
+    booked: DataFrame | None = None,
 ) -> Allocation:
     """Allocate rooms to shifts per planning unit.
 
@@ -177,10 +186,13 @@ def allocate(
     ``rooms``: cleaned rooms. ``bookings``: cleaned blocking rows, or None to ignore
     conflicts. Every unit starts from the full room list of its site. Shifts pick in
     ``shift_seq`` order; each takes the best free rooms of the top-scoring zone while
-    ``minutes * picks + minutes <= usable_min``.
+    ``minutes * picks + minutes <= usable_min``. Plans of whole sites that compare dates can share
+    ``booked``, the result of ``booked_times_of_sites`` for the same rooms and bookings.
     """
+    if booked is not None and (mode != conflicts.ABSOLUTE or tuple(unit_cols) != ("site_id",)):
+        raise ValueError("booked times can only be shared by plans of whole sites that compare dates")
     unit_cols = tuple(unit_cols)
-    stream = unit_stream(shifts, rooms, bookings, order, mode, unit_cols)
+    stream = unit_stream(shifts, rooms, bookings, order, mode, unit_cols, booked=booked)
     unit_schema = T.StructType([shifts.schema[c] for c in unit_cols])
     unit_fields = [(f.name, _arrow_type(f.dataType)) for f in unit_schema.fields]
     out_schema = T.StructType(list(unit_schema.fields) + [

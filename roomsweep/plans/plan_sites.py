@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import clean
 from ..sources import tables as src
 from . import rosters
+from .allocate import booked_times_of_sites
 
 OUTPUTS = ("one_week_roster", "two_week_roster", "unchecked_one_week")
 FINISHED = "_finished_sites"
@@ -61,8 +62,9 @@ def plan_all_sites(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
         in_chunk = F.col("site_bucket").isin(chunk)
         s, r = shifts.where(in_chunk), rooms.where(in_chunk)
         bk = b(bookings).where(in_chunk).drop("site_bucket")
-        one = rosters.one_week_allocation(s.drop("site_bucket"), r.drop("site_bucket"), bk).materialize()
-        two = rosters.two_week_allocation(s.drop("site_bucket"), r.drop("site_bucket"), bk)
+        booked = booked_times_of_sites(r.drop("site_bucket"), bk)
+        one = rosters.one_week_allocation(s.drop("site_bucket"), r.drop("site_bucket"), bk, booked=booked).materialize()
+        two = rosters.two_week_allocation(s.drop("site_bucket"), r.drop("site_bucket"), bk, booked=booked)
         outputs = {
             "one_week_roster": rosters.one_week_roster(s, r, bk, one),
             "two_week_roster": rosters.two_week_roster(s, r, bk, two),

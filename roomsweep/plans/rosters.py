@@ -21,17 +21,18 @@ UNCHECKED_COLUMNS = ["site_id", "rank", "room", "building", "zone", "priority",
 
 def one_week_allocation(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None,
                         minutes: int = ROOM_CHECK_MINUTES, mode: str = conflicts.ABSOLUTE,
-                        unit_cols=("site_id",), trace: bool = False) -> Allocation:
+                        unit_cols=("site_id",), trace: bool = False, booked: DataFrame | None = None) -> Allocation:
     """Allocation of the one-week plan: ``minutes`` per room, zones walked by priority."""
     return allocate(shifts, rooms, bookings, minutes=minutes, order=ONE_WEEK, mode=mode,
-                    unit_cols=unit_cols, trace=trace)
+                    unit_cols=unit_cols, trace=trace, booked=booked)
 
 
 def two_week_allocation(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None,
-                        base_minutes: int = ROOM_CHECK_MINUTES, factor: float = HALF_TIME_FACTOR) -> Allocation:
+                        base_minutes: int = ROOM_CHECK_MINUTES, factor: float = HALF_TIME_FACTOR,
+                        booked: DataFrame | None = None) -> Allocation:
     """Allocation of the two-week plan at the reduced check time."""
     minutes = timefmt.check_minutes(base_minutes, factor)
-    return allocate(shifts, rooms, bookings, minutes=minutes, order=TWO_WEEK)
+    return allocate(shifts, rooms, bookings, minutes=minutes, order=TWO_WEEK, booked=booked)
 
 
 def pick_rows(allocation: Allocation, rooms: DataFrame) -> DataFrame:

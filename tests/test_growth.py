@@ -6,7 +6,7 @@ import numpy as np
 
 from fixtures import bookings_df, rooms_df, shifts_df
 from roomsweep.operators import blocked_pairs, clean, conflicts
-from roomsweep.plans import greedy, matching, repair, rosters
+from roomsweep.plans import allocate, greedy, matching, plan_sites, repair, rosters
 from roomsweep.streaming import alert_state, ingest
 
 
@@ -109,3 +109,16 @@ def test_best_coverage_joins_no_shifts_to_bookings(spark):
     found = matching.optimal_coverage(shifts, rooms, bookings)
     assert sorted((r.shift_seq, r.room) for r in found.collect()) == [(1, "R 2"), (2, "R 1")]
     assert "_bucket" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_plans_of_the_same_rooms_share_booked_times(spark, tmp_path, monkeypatch):
+    """Both plans of a run read and group the bookings once."""
+    seen, grouped = [], allocate.booked_times
+    monkeypatch.setattr(allocate, "booked_times", lambda *given: seen.append(1) or grouped(*given))
+    raw = {"rooms": rooms_df(spark, [("R 1", "A", "1", None), ("R 2", "A", "1", None)]),
+           "shifts": shifts_df(spark, [("Ada", "M", "2026-09-14 09:00", "2026-09-14 10:00")]),
+           "bookings": bookings_df(spark, [("Confirmed", "Mon", "2026-09-14", "9:00 AM", "11:00 AM", "R 1")] * 2)}
+    raw["sites"] = raw["rooms"].select("site_id").distinct()
+    found = plan_sites.plan_all_sites(spark, raw, str(tmp_path / "out")).first()
+    assert (found.one_week_picks, found.two_week_picks, found.unchecked_one_week) == (1, 1, 1)
+    assert len(seen) == 1
