@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import clean
 from ..sources import csv_tables as files
 from . import rosters
+from .allocate import booked_times_of_sites
 
 #: Order of the lines of a site in the two-week roster and in the lists of unchecked rooms.
 TWO_WEEK_ORDER = ["student", "day", "priority", "building", "room"]
@@ -24,8 +25,9 @@ def reports_from_csv(spark: SparkSession, exports_dir: str, reports_dir: str) ->
     """
     raw = {t: files.import_table(spark, f"{exports_dir}/{t}", t) for t in ("rooms", "shifts", "bookings")}
     shifts, rooms, bookings = clean.clean_shifts(raw["shifts"]), clean.clean_rooms(raw["rooms"]), clean.clean_bookings(raw["bookings"])
-    one = rosters.one_week_allocation(shifts, rooms, bookings).materialize()
-    two = rosters.two_week_allocation(shifts, rooms, bookings).materialize()
+    booked = booked_times_of_sites(rooms, bookings)
+    one = rosters.one_week_allocation(shifts, rooms, bookings, booked=booked).materialize()
+    two = rosters.two_week_allocation(shifts, rooms, bookings, booked=booked).materialize()
     student = F.col("person").alias("student")
     reports = {
         "one_week": (rosters.one_week_roster(shifts, rooms, None, one).select("*", student), files.ROSTER_HEADINGS, ["shift_seq", "pick_seq"]),
