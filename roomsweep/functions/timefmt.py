@@ -36,8 +36,8 @@ BOOKING_DATE_FORMS = [
     (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z", "$1-$2-$3 $4:$5:$6"),
 ]
 
-# A 12-hour clock time: h:mm or hh:mm, one space, AM or PM in any case.
-CLOCK_12H = r"^([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])\z"
+# A 12-hour clock time: h:mm or hh:mm from 1:00 to 12:59, one space, AM or PM in any case.
+CLOCK_12H = r"^(0?[1-9]|1[0-2]):[0-5][0-9] [AaPp][Mm]\z"
 
 
 def decode_day(code: Column, codes: dict[str, str]) -> Column:
@@ -60,22 +60,22 @@ def parse_shift_ts(text: Column) -> Column:
 
 def parse_booking_date(text: Column) -> Column:
     """Parse the session date of a booking line, else null. A time part, if any, is dropped."""
-    return F.to_date(_parse_forms(text, BOOKING_DATE_FORMS))
+    # The first form is what a date cast reads; only the others are rewritten.
+    plain = BOOKING_DATE_FORMS[0][0]
+    return F.when(text.rlike(plain), text.try_cast("date")).otherwise(F.to_date(_parse_forms(text, BOOKING_DATE_FORMS[1:])))
 
 
 def at_clock(date: Column, clock: Column) -> Column:
     """The timestamp of a 12-hour clock text on a date; bad text or a null date gives null."""
-    parts = F.split(clock, "[: ]")
-    hour = F.get(parts, 0).try_cast("int")
-    minute = F.get(parts, 1).try_cast("int")
-    pm = F.upper(F.get(parts, 2)) == F.lit("PM")
-    hour24 = F.pmod(hour, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    valid = clock.rlike(CLOCK_12H) & hour.between(1, 12) & (minute < 60)
-    return F.when(valid, date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour24, minute, F.lit(0)))
+    hour = F.substring_index(clock, ":", 1).try_cast("int") % 12
+    minute = F.substring(clock, -5, 2).try_cast("int")
+    noon = F.when(F.substring(clock, -2, 1).isin("P", "p"), F.lit(720)).otherwise(F.lit(0))
+    since_midnight = F.make_dt_interval(F.lit(0), F.lit(0), hour * 60 + minute + noon, F.lit(0))
+    return F.when(clock.rlike(CLOCK_12H), date.cast("timestamp_ntz") + since_midnight)
 
 
 def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.lit("1970-01-01").cast("date")
 
 
 def _seconds(interval: Column) -> Column:
@@ -85,12 +85,13 @@ def _seconds(interval: Column) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, taken literally."""
-    return (_seconds(ts - _epoch()) * F.lit(1_000_000)).cast("long")
+    return F.date_diff(F.to_date(ts), _epoch()).cast("long") * F.lit(MICROS_PER_DAY) + clock_micros(ts)
 
 
 def clock_micros(ts: Column) -> Column:
     """Microseconds since midnight of a zone-free timestamp."""
-    return F.pmod(epoch_micros(ts), F.lit(MICROS_PER_DAY))
+    # An interval is cast to whole seconds. A day's, a million times as long, still fits.
+    return ((ts - F.to_date(ts).cast("timestamp_ntz")) * F.lit(1_000_000)).cast("long")
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -3,8 +3,10 @@
 import types
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fixtures import bookings_df, rooms_df, shifts_df
+from roomsweep.functions import timefmt
 from roomsweep.operators import blocked_pairs, clean, conflicts
 from roomsweep.plans import allocate, greedy, matching, plan_sites, repair, rosters
 from roomsweep.streaming import alert_state, ingest
@@ -122,3 +124,14 @@ def test_plans_of_the_same_rooms_share_booked_times(spark, tmp_path, monkeypatch
     found = plan_sites.plan_all_sites(spark, raw, str(tmp_path / "out")).first()
     assert (found.one_week_picks, found.two_week_picks, found.unchecked_one_week) == (1, 1, 1)
     assert len(seen) == 1
+
+
+def test_clock_times_are_parsed_without_splitting_them(spark):
+    texts = ["12:00 AM", "12:59 pm", "1:05 AM", "01:05 PM", "0:30 AM", "13:00 PM", "9:60 AM", "9:5 AM", "9:00AM", "9:00 XM", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    at = timefmt.at_clock(F.lit("1969-12-31").cast("date"), F.col("t"))
+    found = rows.select(at.alias("at"), timefmt.epoch_micros(at).alias("e"), timefmt.clock_micros(at).alias("c"))
+    minutes = [0, 779, 65, 785] + [None] * 8
+    assert [r.c for r in found.collect()] == [m if m is None else m * 60_000_000 for m in minutes]
+    assert [r.e for r in found.collect()] == [m if m is None else (m - 1440) * 60_000_000 for m in minutes]
+    assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString()  # a split for each part cost most of the parsing
