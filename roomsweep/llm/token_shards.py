@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -101,7 +102,9 @@ def pack_sequences(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", tex
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if not value.as_py():
                     continue
-                tokens = np.array([*encoding.encode_ordinary(value.as_py()), end], np.uint16)
+                found = array("H", encoding.encode_ordinary(value.as_py()))
+                found.append(end)
+                tokens = np.frombuffer(found, np.uint16)
                 while size + len(tokens) >= length:
                     head, tokens = tokens[:length - size], tokens[length - size:]
                     ids.append(name)
@@ -119,6 +122,25 @@ def pack_sequences(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", tex
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(pack, schema)
 
 
+def count_sequences(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
+                    length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """How many sequences ``pack_sequences`` makes of each part of ``docs``, without making them: ``part, n``."""
+    with open(vocabulary, "rb") as f:
+        lines = f.read()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import tiktoken
+
+        ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines.splitlines())}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        tokens = sum(len(encoding.encode_ordinary(value.as_py())) + 1 for batch in batches for value in batch.column(1) if value.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([-(-tokens // length)], pa.int64())],
+                                         names=["part", "n"])
+
+    # The same columns are read as for packing, or a shuffle before could deal the rows differently.
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(count, "part int, n long")
+
+
 def write_shards(docs: DataFrame, vocabulary: str, folder: str, doc_id: str = "doc_id", text: str = "text",
                  length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES, key: int = 0,
                  keep_tokens: bool = True) -> DataFrame:
@@ -130,12 +152,12 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, doc_id: str = "d
     ``shard-<s>.bin`` with the slots from s * per_shard on, each of ``length`` little-endian two-byte
     tokens; so a reader finds any slot by its number alone, reads on in order, and resumes where it stopped.
 
-    The sequences are numbered through, and a keyed permutation gives each its slot. Ranges of shards go
-    to tasks, which write every file under a name of their own first: a task that is run again replaces
+    The sequences are numbered through, and a keyed permutation gives each its slot. Each shard goes
+    to a task, which writes every file under a name of their own first: a task that is run again replaces
     its files by the same bytes. Every executor must reach ``folder``, a path or URI.
 
     The sequences must be counted before any has a slot. By default their tokens are kept on disk in between.
-    Without ``keep_tokens`` they are made twice, which takes about twice the time and a third less disk;
+    Without ``keep_tokens`` every text is tokenised twice, which takes about twice the time and a third less disk;
     ``docs`` must then be read from files as they are, so that its rows come in the same order both times.
 
     Null and empty texts give no tokens; a table without text gives no sequences and no files. Repeated
@@ -145,7 +167,10 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, doc_id: str = "d
         sequences = pack_sequences(docs, vocabulary, doc_id, text, length)
         if keep_tokens:
             sequences = staged(sequences, "token-sequences")
-        parts = staged(sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n")), "sequence-counts")
+            counts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+        else:
+            counts = count_sequences(docs, vocabulary, doc_id, text, length)
+        parts = staged(counts, "sequence-counts")
         return _write_sequences(sequences, parts, folder, length, per_shard, key)
 
 
@@ -206,7 +231,9 @@ def _write_sequences(sequences: DataFrame, parts: DataFrame, folder: str, length
         yield from finish()
 
     shards = max(1, -(-n // per_shard))
-    return staged(placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot").mapInArrow(write, schema), "token-shard-index")
+    # One task for each shard. Dealing by range would first make all sequences once more, to draw a sample of them.
+    dealt = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
+    return staged(dealt.mapInArrow(write, schema), "token-shard-index")
 
 
 def read_slots(folder: str, first: int, count: int, length: int = SEQUENCE_TOKENS,

@@ -240,6 +240,26 @@ def test_token_shards_round_trip(docs, scratch, keep_tokens):
     assert sorted(token_shards.permuted(np.arange(1000), 1000, 3)) == list(range(1000))
 
 
+def test_token_shards_tokenise_every_text_twice_only(spark, scratch, tmp_path, monkeypatch):
+    """Once to count sequences and once to write them. Each run of a packing task leaves a file."""
+    packed = token_shards.pack_sequences
+    runs = str(tmp_path)
+
+    def watched(*given):
+        def note(batches):
+            import uuid
+            open(f"{runs}/{uuid.uuid4().hex}", "w").close()
+            yield from batches
+
+        found = packed(*given)
+        return found.mapInArrow(note, found.schema)
+
+    monkeypatch.setattr(token_shards, "pack_sequences", watched)
+    table = spark.range(40).selectExpr("id doc_id", "repeat('some words ', int(id)) text")
+    index = token_shards.write_shards(table, queries.vocabulary_file(), scratch + "/shards", length=32, per_shard=5, keep_tokens=False)
+    assert index.count() > 20 and len(os.listdir(runs)) == table.rdd.getNumPartitions()
+
+
 @pytest.mark.parametrize("size", [1, 2, 599, 600, 601, 602, 1200, 3001])
 def test_passages_do_not_depend_on_pieces(monkeypatch, size):
     text = "".join(RNG.choice("abc é") for _ in range(size))
