@@ -97,21 +97,38 @@ class Allocation:
 
 
 def booked_times(windowed: DataFrame, bookings: DataFrame, ids: DataFrame, mode: str, unit_cols: tuple[str, ...]) -> DataFrame:
-    """Per planning unit, listed room and weekday label: ``starts`` and ``ends`` of its distinct bookings, sorted by start.
+    """Per planning unit, listed room and weekday label: ``starts`` and ``ends`` of the times at which it is booked, sorted by start.
 
+    Bookings of a room are sorted once and read in that order, so that only times which decide something are put into lists.
+    Where dates are compared, every shift ends after it starts, and bookings that touch or overlap are one time. Clock times
+    of a shift may run past midnight; there, only bookings within an earlier one are left out.
     ``windowed`` are the shifts with their bounds. Where a site has several units, each gets the bookings of its own time.
     """
-    bs, be = conflicts.bounds(F.col("start_ts"), F.col("end_ts"), mode)
-    times = bookings.where(F.col("day").isNotNull()).select("site_id", "room", "day", bs.alias("_bs"), be.alias("_be"))
+    merged = mode == conflicts.ABSOLUTE
+    # Timestamps are compared as they are, and turned into numbers once few are left.
+    bs, be = (F.col("start_ts"), F.col("end_ts")) if merged else conflicts.bounds(F.col("start_ts"), F.col("end_ts"), mode)
+    number = timefmt.epoch_micros if merged else lambda time: time
+    key = ["site_id", "room", "day"]
+    times = bookings.where(F.col("day").isNotNull()).select(*key, bs.alias("_bs"), be.alias("_be"))
+    by_start = Window.partitionBy(*key).orderBy("_bs", "_be")
+    last_end = F.max(F.when(F.col("_bs").isNotNull(), F.col("_be")))
+    times = times.select("*", last_end.over(by_start.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+                         last_end.over(by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_last"))
+    counts = F.col("_bs").isNotNull() & F.col("_be").isNotNull()
+    new = F.col("_before").isNull() | (F.col("_bs" if merged else "_be") > F.col("_before"))
+    end = "_before" if merged else "_be"  # a merged time ends where the next one finds the last end
+    by_room = (times.where(counts & new).select(*key, number(F.col("_bs")).alias("_bs"), number(F.col(end)).alias("_be"), "_last")
+               .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("_bs", "_be"))).alias("_times"), F.max("_last").alias("_last")))
+    starts, ends = F.col("_times._bs"), F.col("_times._be")
+    if merged:
+        ends = F.concat(F.slice(ends, 2, F.size(ends)), F.array(number(F.col("_last"))))
+    by_room = by_room.select(*key, starts.alias("starts"), ends.alias("ends"))
     if len(unit_cols) > 1:
         span = windowed.groupBy(*unit_cols, "day").agg(F.min("_ws").alias("_from"), F.max("_we").alias("_to"))
-        within = F.coalesce((F.col("_bs") < F.col("_to")) & (F.col("_be") > F.col("_from")), F.lit(False))
-        times = join_on_parsed_keys(times, span, ["site_id", "day"]).where(within)
-    bounded = F.col("_bs").isNotNull() & F.col("_be").isNotNull()
-    by_room = (times.groupBy(*unit_cols, "room", "day")
-               .agg(F.sort_array(F.collect_set(F.when(bounded, F.struct("_bs", "_be")))).alias("_times")))
-    return (join_on_parsed_keys(by_room, ids, ["site_id", "room"])
-            .select(*unit_cols, "room_id", "day", F.col("_times._bs").alias("starts"), F.col("_times._be").alias("ends")))
+        within = F.filter(F.arrays_zip("starts", "ends"), lambda t: (t["starts"] < F.col("_to")) & (t["ends"] > F.col("_from")))
+        by_room = (join_on_parsed_keys(by_room, span, ["site_id", "day"]).select(*unit_cols, "room", "day", within.alias("_times"))
+                   .where(F.size("_times") > 0).select(*unit_cols, "room", "day", "_times.starts", "_times.ends"))
+    return join_on_parsed_keys(by_room, ids, ["site_id", "room"]).select(*unit_cols, "room_id", "day", "starts", "ends")
 
 
 def booked_times_of_sites(rooms: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -140,6 +140,15 @@ class BookedTimes:
                 kept_ends.append(end)
         self.days.setdefault(day, {})[room] = kept_starts, kept_ends
 
+    def add_sorted(self, days, rooms, starts, ends):
+        """Note the bookings of many rooms, two Arrow lists of times for each. Both starts and ends must rise."""
+        offsets, all_starts, all_ends = starts.offsets.to_pylist(), array("q"), array("q")
+        for times, column in ((all_starts, starts), (all_ends, ends)):
+            times.frombytes(column.flatten().to_numpy().tobytes())
+        first = offsets[0] if offsets else 0
+        for day, room, i, j in zip(days, rooms, offsets, offsets[1:]):
+            self.days.setdefault(day, {})[room] = all_starts[i - first:j - first], all_ends[i - first:j - first]
+
     def during(self, day, start, end):
         return Blocked(self.days.get(day, {}), start, end)
 
@@ -217,10 +226,9 @@ def blocked_in_turn(rows, windows):
 def looked_up(rows, booked):
     """What is blocked during each shift in ``rows``, after noting the booked times among them."""
     times = list(zip(*(rows.column(name).to_pylist() for name in ("day", "_ws", "_we"))))
-    kinds = rows.column("kind").to_pylist()
-    n_booked = kinds.count(1)
-    for (day, _, _), room, starts, ends in zip(times, *(rows.column(name).slice(0, n_booked).to_pylist() for name in ("room_id", "starts", "ends"))):
-        booked.add(day, room, starts, ends)
+    n_booked = rows.column("kind").to_pylist().count(1)
+    days, known = (rows.column(name).slice(0, n_booked).to_pylist() for name in ("day", "room_id"))
+    booked.add_sorted(days, known, rows.column("starts").slice(0, n_booked), rows.column("ends").slice(0, n_booked))
     for time in times[n_booked:]:
         yield booked.during(*time)
 

@@ -135,3 +135,34 @@ def test_clock_times_are_parsed_without_splitting_them(spark):
     assert [r.c for r in found.collect()] == [m if m is None else m * 60_000_000 for m in minutes]
     assert [r.e for r in found.collect()] == [m if m is None else (m - 1440) * 60_000_000 for m in minutes]
     assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString()  # a split for each part cost most of the parsing
+
+
+def test_bookings_that_touch_or_overlap_are_looked_up_as_one_time(spark):
+    """A lecture room booked all day has one time to look up, not one for each class."""
+    lines = [("Confirmed", "Mon", "2026-09-14", f"{h}:00 AM", f"{h + 1}:10 AM", "R 1, R 2") for h in range(6, 11)]
+    lines += [("Confirmed", "Mon", "2026-09-14", "8:00 AM", "7:00 AM", "R 1"), ("Confirmed", "Mon", "2026-09-14", "2:00 PM", "2:00 PM", "R 2"),
+              ("Confirmed", "Mon", "2026-09-14", "TBA", "9:00 PM", "R 2")]
+    bookings = clean.clean_bookings(bookings_df(spark, lines))
+    ids = bookings.selectExpr("site_id", "room", "int(substr(room, 3)) AS room_id").distinct()
+    found = {r.room_id: (r.starts, r.ends) for r in allocate.booked_times(None, bookings, ids, conflicts.ABSOLUTE, ("site_id",)).collect()}
+    assert {room: len(starts) for room, (starts, _) in found.items()} == {1: 1, 2: 2}
+    clock = {r.room_id: [t // timefmt.MICROS_PER_MINUTE for t in r.starts]
+             for r in allocate.booked_times(None, bookings, ids, conflicts.WEEKLY, ("site_id",)).collect()}
+    assert clock == {1: [360, 420, 480, 540, 600], 2: [360, 420, 480, 540, 600, 840]}  # a shift may run past midnight, so these stay apart
+
+
+def test_merged_times_block_the_shifts_that_the_bookings_block(spark):
+    rng = np.random.default_rng(8)
+    times = [(int(room), int(start), int(start + length)) for room, start, length in zip(rng.integers(0, 9, 90), rng.integers(0, 600, 90), rng.integers(-30, 60, 90))]
+    bookings = spark.createDataFrame(times, "room_id int, s int, e int").selectExpr(
+        "1L AS site_id", "string(room_id) AS room", "'Monday' AS day", "room_id",
+        *(f"timestamp_ntz'2026-09-14 06:00:00' + make_dt_interval(0, 0, {c}, 0) AS {name}" for c, name in (("s", "start_ts"), ("e", "end_ts"))))
+    rows = allocate.booked_times(None, bookings, bookings.select("site_id", "room", "room_id").distinct(), conflicts.ABSOLUTE, ("site_id",)).toArrow()
+    booked = greedy.BookedTimes()
+    columns = [rows.column(name).combine_chunks() for name in ("starts", "ends")]
+    booked.add_sorted(rows.column("day").to_pylist(), rows.column("room_id").to_pylist(), *columns)
+    day = min(min(starts) for starts, _ in booked.days["Monday"].values()) // timefmt.MICROS_PER_DAY * timefmt.MICROS_PER_DAY
+    at = lambda minute: day + (360 + minute) * timefmt.MICROS_PER_MINUTE
+    for start, length in zip(rng.integers(-20, 620, 200).tolist(), rng.integers(1, 90, 200).tolist()):
+        blocked = booked.during("Monday", at(start), at(start + length))
+        assert {room for room in range(9) if room in blocked} == {room for room, s, e in times if s < start + length and e > start}
