@@ -176,6 +176,15 @@ def _may_link(a: str, b: str, least: int) -> Column:
     return sizes & ((100 + least) * apart <= (100 - least) * (n_a + n_b))
 
 
+def _may_start_at(x: str, y: str, least: int) -> Column:
+    """False only where two similar sets cannot have this shingle as the first one in common.
+
+    ``place`` counts the shingles of a set that come before it in the global order. None of them would be in both sets.
+    """
+    left = F.least(*[F.col(f"{side}.n") - F.col(f"{side}.place") for side in (x, y)])
+    return (100 + least) * left >= least * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+
+
 def _outlines_allow(least: int) -> Column:
     """False only where long sketches prove that two sets are not similar enough.
 
@@ -215,7 +224,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Texts with equal sets are joined first, and one stands for them. Candidates share one of their rarest
     shingles, and no pair that could link is left out, but pairs within a group that is known to belong
     together are not listed: first each document is held against one hub for each rare shingle, then against newly
-    drawn ones as long as that finds many links, and only then documents still in different groups against each other. The overlap of a pair is counted in each
+    drawn ones as long as that finds many links, and only then documents still in different groups against each other, where a
+    shingle can be the first that they share. The overlap of a pair is counted in each
     fragment of the global order of shingles and summed.
 
     Null counts as empty. Ids must be unique and not null; an empty table gives no rows. Other columns
@@ -227,7 +237,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = profiles.where("n > 0").groupBy("same").agg(F.min(F.struct("doc_id", "rare")).alias("first")).select("first.*")
 
     by_shingle = Window.partitionBy("shingle")
-    entries = sets.select("doc_id", F.explode("rare").alias("shingle"))
+    entries = sets.select("doc_id", F.posexplode("rare").alias("place", "shingle"))
     hub = F.min(F.struct(F.xxhash64(F.pmod("shingle", F.lit(ORDERS)), "doc_id").alias("rank"), F.col("doc_id").alias("id"))).over(by_shingle)["id"]
     shared = staged(entries.withColumn("hub", hub).withColumn("held", F.count(F.lit(1)).over(by_shingle))
                     .where("held > 1"), "shared-rare-shingles")
@@ -242,7 +252,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         turn += 1
         groups = connected_components(links)
         # Of a shingle that two documents share, the first round has already judged the only pair.
-        placed = (shared.where("held > 2").select("doc_id", "shingle").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        placed = (shared.where("held > 2").select("doc_id", "shingle", "place").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
         # Of each shingle, the members outside its most common group are held against all the others.
         held = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -262,7 +272,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     left, right = apart.where("component != main").alias("x"), apart.alias("y")
     across = (left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                        & _may_link("x", "y", least))
+                        & _may_start_at("x", "y", least) & _may_link("x", "y", least))
               .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
     group = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
     links = (_linked(across, docs, counts, size, profiles, least).join(group("a"), "a", "left").join(group("b"), "b", "left")
